@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+The analysis reads static exports and layers only; there is no event stream,
+watermark or streaming state, so this package holds no operators.  Batch
+jobs in :mod:`marshcount.plans` cover every analysis.
+"""
