@@ -132,32 +132,49 @@ def _forward_tail(xip: Column, etap: Column, p: Column) -> tuple[Column, Column]
     return easting, northing
 
 
+def _stage(values: Column, fn) -> Column:
+    return F.transform(values, fn)
+
+
 def with_projected_point(
     df: DataFrame, lon: str, lat: str, crs: Column, x_out: str = "easting", y_out: str = "northing"
 ) -> DataFrame:
-    """Adds grid coordinates for a longitude/latitude pair, in stages.
+    """Adds grid coordinates for a longitude/latitude pair.
 
     NULL coordinates give NULL results.  ``crs`` must be a Transverse
-    Mercator system; anything else raises an error when evaluated.
+    Mercator system; anything else raises an error when evaluated.  The
+    series runs in stages over a one-element array so each intermediate
+    value is computed once per row.
     """
     kind = crs_kind(crs)
-    staged = (
-        df.withColumn("_p", F.when(kind == KIND_TM, tm_parameters(crs)).otherwise(
-            F.raise_error(F.lit("unsupported coordinate system for projection"))
-        ))
-        .withColumn("_lam", F.radians(F.col(lon) - F.col("_p.lon0")))
-        .withColumn("_taup", _conformal_tan(F.radians(F.col(lat))))
-        .withColumn("_xip", F.atan2(F.col("_taup"), F.cos(F.col("_lam"))))
-        .withColumn(
-            "_etap",
-            F.asinh(
-                F.sin(F.col("_lam"))
-                / F.sqrt(F.col("_taup") * F.col("_taup") + F.cos(F.col("_lam")) * F.cos(F.col("_lam")))
-            ),
-        )
+    p = F.when(kind == KIND_TM, tm_parameters(crs)).otherwise(
+        F.raise_error(F.lit("unsupported coordinate system for projection"))
     )
-    e, n = _forward_tail(F.col("_xip"), F.col("_etap"), F.col("_p"))
-    return staged.withColumn(x_out, e).withColumn(y_out, n).drop("_p", "_lam", "_taup", "_xip", "_etap")
+    start = F.array(F.struct(F.col(lon).alias("lon"), F.col(lat).alias("lat"), p.alias("p")))
+    s1 = _stage(start, lambda v: F.struct(
+        F.radians(v["lon"] - v["p"]["lon0"]).alias("lam"),
+        _conformal_tan(F.radians(v["lat"])).alias("taup"),
+        v["p"].alias("p"),
+    ))
+    s2 = _stage(s1, lambda v: F.struct(
+        F.atan2(v["taup"], F.cos(v["lam"])).alias("xip"),
+        F.asinh(F.sin(v["lam"]) / F.sqrt(v["taup"] * v["taup"] + F.cos(v["lam"]) * F.cos(v["lam"]))).alias("etap"),
+        v["p"].alias("p"),
+    ))
+    s3 = _stage(s2, lambda v: F.struct(*[c.alias(n) for c, n in zip(_forward_tail(v["xip"], v["etap"], v["p"]), ("e", "n"))]))
+    out = df.withColumn("_proj", F.element_at(s3, 1))
+    return out.withColumn(x_out, F.col("_proj.e")).withColumn(y_out, F.col("_proj.n")).drop("_proj")
+
+
+def with_crs_parameters(df: DataFrame, crs: str = "crs") -> DataFrame:
+    """Adds ``_kind`` and ``_p`` (projection parameters) for each row's system.
+
+    Parameters are parsed once per distinct system text and joined back, so
+    the text is never re-parsed per vertex.
+    """
+    systems = df.select(crs).distinct().where(F.col(crs).isNotNull())
+    params = systems.select(crs, crs_kind(F.col(crs)).alias("_kind"), tm_parameters(F.col(crs)).alias("_p"))
+    return df.join(params, crs, "left")
 
 
 def _inverse_stage1(v: Column, p: Column) -> Column:
@@ -211,11 +228,9 @@ def reproject_layer(layer: DataFrame, rings: str = "rings", crs: str = "crs") ->
     NULL.  Rows already in longitude/latitude pass unchanged, and a row in
     any other system fails the job.
     """
-    kind = crs_kind(F.col(crs))
-    p = tm_parameters(F.col(crs))
-    staged = layer.withColumn("_kind", kind).withColumn("_p", p)
+    staged = with_crs_parameters(layer, crs)
     converted = inverse_rings(F.col(rings), F.col("_p"))
     out = F.when(F.col("_kind") == KIND_TM, converted).when(
         F.col("_kind") == KIND_GEOGRAPHIC, F.col(rings)
     ).otherwise(F.raise_error(F.concat(F.lit("unsupported coordinate system: "), F.coalesce(F.col(crs), F.lit("NULL")))))
-    return staged.withColumn(rings, out).drop("_kind", "_p")
+    return staged.withColumn(rings, out).drop("_kind", "_p").select(*layer.columns)

@@ -53,40 +53,34 @@ def polygon_index(
     bounding box and ``edges``, the polygon's edges that come within ``pad``
     of the cell's band.  Polygons with NULL or empty geometry are left out,
     so they match nothing.
+
+    Edges are exploded into rows first, so the geometry expression is
+    evaluated once per polygon; bounding boxes and per-band edge lists are
+    then ordinary aggregations over layer-sized data.
     """
     size = float(cell)
     pad = float(pad)
-    feats = layer.where(F.col(rings).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(order_col).alias("_order"), polygon_edges(F.col(rings)).alias("_edges")
-    ).where(F.size("_edges") > 0)
-    xs = F.flatten(F.transform("_edges", lambda e: F.array(e["x1"], e["x2"])))
-    ys = F.flatten(F.transform("_edges", lambda e: F.array(e["y1"], e["y2"])))
-    boxed = feats.select(
-        "_id",
-        "_order",
-        "_edges",
-        (F.array_min(xs) - pad).alias("min_x"),
-        (F.array_max(xs) + pad).alias("max_x"),
-        (F.array_min(ys) - pad).alias("min_y"),
-        (F.array_max(ys) + pad).alias("max_y"),
+    edges = layer.select(
+        F.col(id_col).alias("_id"),
+        F.col(order_col).alias("_order"),
+        F.explode(polygon_edges(F.col(rings))).alias("e"),
     )
-    band = F.floor(F.col("min_y") / size), F.floor(F.col("max_y") / size)
-    rows = boxed.select(
-        "*", F.explode(F.sequence(band[0].cast("long"), band[1].cast("long"))).alias("cell_y")
+    keys = ["_id", "_order"]
+    boxes = edges.groupBy(*keys).agg(
+        (F.min(F.least("e.x1", "e.x2")) - pad).alias("min_x"),
+        (F.max(F.greatest("e.x1", "e.x2")) + pad).alias("max_x"),
+        (F.min(F.least("e.y1", "e.y2")) - pad).alias("min_y"),
+        (F.max(F.greatest("e.y1", "e.y2")) + pad).alias("max_y"),
     )
-    lo = F.col("cell_y") * size - pad
-    hi = (F.col("cell_y") + 1) * size + pad
-    rows = rows.withColumn(
-        "edges",
-        F.filter(
-            "_edges",
-            lambda e: (F.least(e["y1"], e["y2"]) <= hi) & (F.greatest(e["y1"], e["y2"]) >= lo),
-        ),
-    ).drop("_edges")
-    cols = F.sequence(
-        F.floor(F.col("min_x") / size).cast("long"), F.floor(F.col("max_x") / size).cast("long")
+    band_lo = F.floor((F.least("e.y1", "e.y2") - pad) / size).cast("long")
+    band_hi = F.floor((F.greatest("e.y1", "e.y2") + pad) / size).cast("long")
+    bands = (
+        edges.select(*keys, "e", F.explode(F.sequence(band_lo, band_hi)).alias("cell_y"))
+        .groupBy(*keys, "cell_y")
+        .agg(F.collect_list("e").alias("edges"))
     )
-    cells = rows.select("*", F.explode(cols).alias("cell_x"))
+    cols = F.sequence(F.floor(F.col("min_x") / size).cast("long"), F.floor(F.col("max_x") / size).cast("long"))
+    cells = bands.join(boxes, keys).select("*", F.explode(cols).alias("cell_x"))
     return cells.select(
         "cell_x",
         "cell_y",
