@@ -3,7 +3,8 @@
 Each query is a ``.sql`` file in ``sql/`` named after the analysis it
 checks.  Files starting with an underscore hold shared common table
 expressions; a query file names the ones it needs on its first line as
-``-- uses: a, b``.  The SQL runs over views named after the tables.
+``-- uses: a, b`` (``name=file`` binds a file under another name).  The SQL
+runs over views named after the tables.
 """
 
 from __future__ import annotations
@@ -23,7 +24,13 @@ def compose(text: str) -> str:
     if not first.startswith("-- uses:"):
         return text.strip()
     names = [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
-    ctes = ",\n".join(f"{n} AS (\n{_cte(n)}\n)" for n in names)
+    if not names:
+        return rest.strip()
+    parts = []
+    for n in names:
+        alias, _, source = n.partition("=")
+        parts.append(f"{alias.strip()} AS (\n{_cte((source or alias).strip())}\n)")
+    ctes = ",\n".join(parts)
     return f"WITH {ctes}\n{rest.strip()}"
 
 
