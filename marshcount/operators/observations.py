@@ -88,18 +88,13 @@ def with_list_length(obs: DataFrame) -> DataFrame:
     return join_on_group(obs, list_lengths(obs), "left")
 
 
-def clean_observations(
+def clean_rows(
     export: DataFrame,
     escapee_codes: tuple[str, ...] = ESCAPEE_CODES,
     start_month: int = SEASON_START_MONTH,
 ) -> DataFrame:
-    """Normalised export to the clean observation table.
-
-    Keeps accepted, non-escapee records (re-delivered copies included), adds
-    the checklist key, calendar month, calendar year, 365-day day of year,
-    season year and list length, and drops the columns no analysis reads.
-    """
-    rows = (
+    """Accepted, non-escapee records with checklist key and calendar columns, no list length yet."""
+    return (
         export.transform(keep_accepted)
         .transform(lambda d: drop_escapees(d, escapee_codes))
         .transform(with_checklist_key)
@@ -109,6 +104,20 @@ def clean_observations(
         .withColumnRenamed("county", "district")
         .select(*PROJECTED_COLUMNS, "month", "day", "cyear", "year")
     )
+
+
+def clean_observations(
+    export: DataFrame,
+    escapee_codes: tuple[str, ...] = ESCAPEE_CODES,
+    start_month: int = SEASON_START_MONTH,
+) -> DataFrame:
+    """Normalised export to the clean observation table.
+
+    Keeps accepted, non-escapee records (re-delivered copies included), adds
+    the checklist key, calendar month, calendar year, 365-day day of year,
+    season year and list length, and drops the columns no analysis reads.
+    """
+    rows = clean_rows(export, escapee_codes, start_month)
     return with_list_length(rows).select(*CLEAN_COLUMNS)
 
 
@@ -126,16 +135,16 @@ def first_per_checklist(obs: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
     return picked.select("group_id", *[F.col("_first")[c].alias(c) for c in others])
 
 
-def checklist_locations(obs: DataFrame, order: str = ORDER_COLUMN) -> DataFrame:
+def checklist_locations(obs: DataFrame, order: str = ORDER_COLUMN, first_event: bool = False) -> DataFrame:
     """One location per checklist, from its first row in file order.
 
     Missing coordinates of that first row stay missing; no later row stands
-    in.  The first row's checklist id is kept as ``first_event`` for rules
-    that count one observer copy only.
+    in.  With ``first_event`` the first row's checklist id is kept too, for
+    rules that count one observer copy only.  Numeric values keep this a
+    hash aggregate with partial results per task.
     """
     o = F.col(order)
-    return obs.groupBy("group_id").agg(
-        F.min_by("longitude", o).alias("longitude"),
-        F.min_by("latitude", o).alias("latitude"),
-        F.min_by("sampling_event_identifier", o).alias("first_event"),
-    )
+    aggs = [F.min_by("longitude", o).alias("longitude"), F.min_by("latitude", o).alias("latitude")]
+    if first_event:
+        aggs.append(F.min_by("sampling_event_identifier", o).alias("first_event"))
+    return obs.groupBy("group_id").agg(*aggs)

@@ -27,8 +27,9 @@ def _layer_index(layer: DataFrame, name: str, cell: float) -> DataFrame:
 def _aggregate_matches(matched: DataFrame, wetland_match: str) -> DataFrame:
     is_w = F.col("layer") == _WETLAND
     is_b = F.col("layer") == _BUFFER
+    carried = [F.first("first_event", ignorenulls=True).alias("first_event")] if "first_event" in matched.columns else []
     per_checklist = matched.groupBy("group_id").agg(
-        F.first("first_event", ignorenulls=True).alias("first_event"),
+        *carried,
         F.array_sort(
             F.collect_list(F.when(is_w, F.struct(F.col("feature_order"), F.col("objectid"))))
         ).alias("_wetlands"),
@@ -44,7 +45,7 @@ def _aggregate_matches(matched: DataFrame, wetland_match: str) -> DataFrame:
         wet = per_checklist.withColumn("wetland_id", F.try_element_at("_wetlands", F.lit(1))["objectid"])
     else:
         raise ValueError(f"wetland_match must be 'all' or 'first', not {wetland_match!r}")
-    return wet.select("group_id", "wetland_id", "wetland_buffer_id", "first_event")
+    return wet.select("group_id", "wetland_id", "wetland_buffer_id", *(["first_event"] if carried else []))
 
 
 def checklist_tags(
@@ -62,10 +63,9 @@ def checklist_tags(
     wetland (or one row with NULL ``wetland_id``); ``wetland_buffer_id`` is
     NULL outside every buffer.  Checklists outside every buffer are kept.
     """
-    if "first_event" not in points.columns:
-        points = points.withColumn("first_event", F.lit(None).cast("string"))
+    keep = ["group_id", "longitude", "latitude"] + (["first_event"] if "first_event" in points.columns else [])
     index = _layer_index(wetlands, _WETLAND, cell).unionByName(_layer_index(buffers, _BUFFER, cell))
-    matched = match_points(points.select("group_id", "longitude", "latitude", "first_event"), index, cell)
+    matched = match_points(points.select(*keep), index, cell)
     return _aggregate_matches(matched, wetland_match)
 
 

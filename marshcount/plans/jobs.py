@@ -18,7 +18,13 @@ from marshcount.functions.projection import reproject_layer
 from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
 from marshcount.operators import report as R
-from marshcount.operators.observations import checklist_locations, clean_observations
+from marshcount.operators.observations import (
+    CLEAN_COLUMNS,
+    checklist_locations,
+    clean_observations,
+    clean_rows,
+    with_list_length,
+)
 from marshcount.operators.tagging import checklist_tags, site_observations
 from marshcount.plans.workspace import stage_table
 from marshcount.sources.export import normalized_export
@@ -29,22 +35,56 @@ from marshcount.sources.taxonomy import with_taxonomy
 DEFAULT = ReportConfig()
 
 
+def clean_rows_from_export(raw: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Raw export to accepted rows with key and calendar columns (no list length)."""
+    return clean_rows(normalized_export(raw), cfg.escapee_codes, cfg.season_start_month)
+
+
 def clean_from_export(raw: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Raw export (text columns) to the clean observation table, lazily."""
-    return clean_observations(normalized_export(raw), cfg.escapee_codes, cfg.season_start_month)
+    return with_list_length(clean_rows_from_export(raw, cfg)).select(*CLEAN_COLUMNS)
 
 
-def tags_for(clean: DataFrame, wetlands: DataFrame, buffers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Per-checklist wetland and site tags from the clean table and both layers."""
-    points = checklist_locations(clean)
+def tags_for(
+    clean: DataFrame,
+    wetlands: DataFrame,
+    buffers: DataFrame,
+    cfg: ReportConfig = DEFAULT,
+    first_event: bool = False,
+) -> DataFrame:
+    """Per-checklist wetland and site tags from clean rows and both layers.
+
+    ``clean`` needs only the key, order and coordinate columns, so the rows
+    before the list-length join serve as well as the clean table.
+    """
+    points = checklist_locations(clean, first_event=first_event)
     w = reproject_layer(layer_geometry(wetlands))
     b = reproject_layer(layer_geometry(buffers))
     return checklist_tags(points, w, b, cfg.cell_degrees, cfg.wetland_match)
 
 
-def tag_sites(clean: DataFrame, wetlands: DataFrame, buffers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Clean observations tagged by wetland and buffer site, kept inside a site."""
-    return site_observations(clean, tags_for(clean, wetlands, buffers, cfg))
+def tag_sites(
+    clean: DataFrame,
+    wetlands: DataFrame,
+    buffers: DataFrame,
+    cfg: ReportConfig = DEFAULT,
+    rows: DataFrame | None = None,
+) -> DataFrame:
+    """Clean observations tagged by wetland and buffer site, kept inside a site.
+
+    ``rows``, when given, are the clean rows before the list-length join;
+    checklist locations are then taken from them so the join is not
+    computed twice.
+    """
+    tags = tags_for(rows if rows is not None else clean, wetlands, buffers, cfg)
+    return site_observations(clean, tags)
+
+
+def tag_sites_from_export(raw: DataFrame, wetlands: DataFrame, buffers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Raw export straight to tagged site observations."""
+    rows = clean_rows_from_export(raw, cfg)
+    clean = with_list_length(rows).select(*CLEAN_COLUMNS)
+    return tag_sites(clean, wetlands, buffers, cfg, rows=rows)
 
 
 @dataclass(frozen=True)

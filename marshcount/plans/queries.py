@@ -58,7 +58,7 @@ def _layers(spark, root):
 
 def _site_obs(spark, root, cfg: ReportConfig = CFG):
     wetlands, buffers = _layers(spark, root)
-    return J.tag_sites(_clean(spark, root, cfg), wetlands, buffers, cfg)
+    return J.tag_sites_from_export(_read(spark, root, "sightings"), wetlands, buffers, cfg)
 
 
 def _staged_site_obs(spark, root, cfg: ReportConfig = CFG):
@@ -67,7 +67,7 @@ def _staged_site_obs(spark, root, cfg: ReportConfig = CFG):
 
 
 def _points(spark, root):
-    return O.checklist_locations(_clean(spark, root))
+    return O.checklist_locations(J.clean_rows_from_export(_read(spark, root, "sightings")))
 
 
 # ---- export and cleaning -------------------------------------------------------------
@@ -244,7 +244,8 @@ def buffer_first_match(spark: SparkSession, root: str) -> DataFrame:
 def checklist_site_tags(spark: SparkSession, root: str) -> DataFrame:
     """Wetland matches beside the chosen buffer site, per checklist."""
     wetlands, buffers = _layers(spark, root)
-    return J.tags_for(_clean(spark, root), wetlands, buffers).select("group_id", "wetland_id", "wetland_buffer_id")
+    rows = J.clean_rows_from_export(_read(spark, root, "sightings"))
+    return J.tags_for(rows, wetlands, buffers).select("group_id", "wetland_id", "wetland_buffer_id")
 
 
 def site_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +264,7 @@ def site_observations_within_distance(
     """Clean rows of checklists within ``meters`` of a wetland, from the wetland layer alone."""
     wetlands = _read(spark, root, "wetland_polygons")
     crs = layer_crs(wetlands)
-    clean = _clean(spark, root)
+    clean = J.clean_rows_from_export(_read(spark, root, "sightings"))
     pts = with_projected_point(O.checklist_locations(clean), "longitude", "latitude", F.lit(crs))
     index = polygon_index(layer_geometry(wetlands), cell, pad=meters)
     matched = match_points(pts, index, cell, x="easting", y="northing", distance=meters, how="inner")
@@ -360,7 +361,7 @@ def guild_abundance_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     wetlands, buffers = _layers(spark, root)
     clean = _clean(spark, root)
     cfg = ReportConfig(wetland_match="first")
-    tags = J.tags_for(clean, wetlands, buffers, cfg).where(F.col("wetland_buffer_id").isNotNull())
+    tags = J.tags_for(clean, wetlands, buffers, cfg, first_event=True).where(F.col("wetland_buffer_id").isNotNull())
     rows = O.join_on_group(clean, tags, "inner").where(
         F.col("sampling_event_identifier").eqNullSafe(F.col("first_event"))
     )
