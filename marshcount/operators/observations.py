@@ -148,3 +148,22 @@ def checklist_locations(obs: DataFrame, order: str = ORDER_COLUMN, first_event:
     if first_event:
         aggs.append(F.min_by("sampling_event_identifier", o).alias("first_event"))
     return obs.groupBy("group_id").agg(*aggs)
+
+
+def checklist_summary(obs: DataFrame, order: str = ORDER_COLUMN, first_event: bool = False) -> DataFrame:
+    """Per checklist, in one aggregation: list length ``no_sp`` and first-row location.
+
+    Both measures group by ``group_id``, so one shuffle serves them; the
+    distinct names are combined per task before it, which keeps a very
+    large shared checklist from landing whole in one task.  With
+    ``first_event`` the first row's checklist id is kept too.
+    """
+    o = F.col(order)
+    aggs = [
+        distinct_count(F.col("common_name")).alias("no_sp"),
+        F.min_by("longitude", o).alias("longitude"),
+        F.min_by("latitude", o).alias("latitude"),
+    ]
+    if first_event:
+        aggs.append(F.min_by("sampling_event_identifier", o).alias("first_event"))
+    return obs.groupBy("group_id").agg(*aggs)

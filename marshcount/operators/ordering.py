@@ -3,7 +3,10 @@
 A window with no partition key would pull every row into one task.  Instead
 rows are range-partitioned and sorted on the listing order, each partition
 numbers its own rows, and a small table of per-partition row counts (one row
-per partition) gives each partition its starting offset.
+per partition) gives each partition its starting offset.  The input is
+checkpointed first: range partitioning samples it, the offsets count it and
+the numbering reads it, and none of the three should rerun the plan that
+produced it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marshcount.plans.workspace import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,7 +28,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
-        df.repartitionByRange(n, *order)
+        cut_lineage(df)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

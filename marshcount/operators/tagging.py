@@ -24,12 +24,11 @@ def _layer_index(layer: DataFrame, name: str, cell: float) -> DataFrame:
     return polygon_index(layer, cell).withColumn("layer", F.lit(name))
 
 
-def _aggregate_matches(matched: DataFrame, wetland_match: str) -> DataFrame:
+def _aggregate_matches(matched: DataFrame, wetland_match: str, carried: list[str]) -> DataFrame:
     is_w = F.col("layer") == _WETLAND
     is_b = F.col("layer") == _BUFFER
-    carried = [F.first("first_event", ignorenulls=True).alias("first_event")] if "first_event" in matched.columns else []
     per_checklist = matched.groupBy("group_id").agg(
-        *carried,
+        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
         F.array_sort(
             F.collect_list(F.when(is_w, F.struct(F.col("feature_order"), F.col("objectid"))))
         ).alias("_wetlands"),
@@ -45,7 +44,7 @@ def _aggregate_matches(matched: DataFrame, wetland_match: str) -> DataFrame:
         wet = per_checklist.withColumn("wetland_id", F.try_element_at("_wetlands", F.lit(1))["objectid"])
     else:
         raise ValueError(f"wetland_match must be 'all' or 'first', not {wetland_match!r}")
-    return wet.select("group_id", "wetland_id", "wetland_buffer_id", *(["first_event"] if carried else []))
+    return wet.select("group_id", "wetland_id", "wetland_buffer_id", *carried)
 
 
 def checklist_tags(
@@ -57,16 +56,18 @@ def checklist_tags(
 ) -> DataFrame:
     """Wetland matches side by side with the chosen buffer site, per checklist.
 
-    ``points`` has ``group_id``, ``longitude``, ``latitude`` (and optionally
-    ``first_event``); both layers have ``objectid``, ``feature_order`` and
-    ``rings`` in longitude/latitude.  One row per checklist and matching
-    wetland (or one row with NULL ``wetland_id``); ``wetland_buffer_id`` is
-    NULL outside every buffer.  Checklists outside every buffer are kept.
+    ``points`` has one row per checklist with ``group_id``, ``longitude``
+    and ``latitude``; any further per-checklist columns (list length, first
+    checklist id) are carried to the output.  Both layers have ``objectid``,
+    ``feature_order`` and ``rings`` in longitude/latitude.  One row per
+    checklist and matching wetland (or one row with NULL ``wetland_id``);
+    ``wetland_buffer_id`` is NULL outside every buffer.  Checklists outside
+    every buffer are kept.
     """
-    keep = ["group_id", "longitude", "latitude"] + (["first_event"] if "first_event" in points.columns else [])
+    carried = [c for c in points.columns if c not in ("group_id", "longitude", "latitude")]
     index = _layer_index(wetlands, _WETLAND, cell).unionByName(_layer_index(buffers, _BUFFER, cell))
-    matched = match_points(points.select(*keep), index, cell)
-    return _aggregate_matches(matched, wetland_match)
+    matched = match_points(points, index, cell)
+    return _aggregate_matches(matched, wetland_match, carried)
 
 
 def wetland_matches(points: DataFrame, wetlands: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
@@ -99,7 +100,10 @@ def site_observations(clean: DataFrame, tags: DataFrame) -> DataFrame:
     """Clean observations tagged by wetland and site, kept only inside a site.
 
     The site filter is applied to the per-checklist tags before they meet
-    the observations, so only tagged checklists are shuffled.
+    the observations, so only tagged checklists are shuffled.  Per-checklist
+    columns of ``tags`` that ``clean`` lacks (the list length, when the tags
+    were matched from a checklist summary) come along.
     """
-    in_sites = keep_in_sites(tags).select("group_id", "wetland_id", "wetland_buffer_id")
+    carried = [c for c in tags.columns if c in CLEAN_COLUMNS and c not in clean.columns]
+    in_sites = keep_in_sites(tags).select("group_id", *carried, "wetland_id", "wetland_buffer_id")
     return join_on_group(clean, in_sites, "inner").select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")

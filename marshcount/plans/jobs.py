@@ -21,6 +21,7 @@ from marshcount.operators import report as R
 from marshcount.operators.observations import (
     CLEAN_COLUMNS,
     checklist_locations,
+    checklist_summary,
     clean_observations,
     clean_rows,
     with_list_length,
@@ -81,10 +82,17 @@ def tag_sites(
 
 
 def tag_sites_from_export(raw: DataFrame, wetlands: DataFrame, buffers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Raw export straight to tagged site observations."""
+    """Raw export straight to tagged site observations.
+
+    List length and location come from one aggregation per checklist; that
+    summary is matched against both layers, and the observation rows meet
+    the tags of in-site checklists in a single join.
+    """
     rows = clean_rows_from_export(raw, cfg)
-    clean = with_list_length(rows).select(*CLEAN_COLUMNS)
-    return tag_sites(clean, wetlands, buffers, cfg, rows=rows)
+    w = reproject_layer(layer_geometry(wetlands))
+    b = reproject_layer(layer_geometry(buffers))
+    tags = checklist_tags(checklist_summary(rows), w, b, cfg.cell_degrees, cfg.wetland_match)
+    return site_observations(rows, tags)
 
 
 @dataclass(frozen=True)

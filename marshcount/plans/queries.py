@@ -62,6 +62,7 @@ def _site_obs(spark, root, cfg: ReportConfig = CFG):
 
 
 def _staged_site_obs(spark, root, cfg: ReportConfig = CFG):
+    """Site observations written once for analyses that read them in several branches."""
     path = _scratch(spark, "site_observations", root, cfg)
     return stage_table(_site_obs(spark, root, cfg), path)
 
@@ -292,7 +293,7 @@ def well_sampled_sites(spark: SparkSession, root: str) -> DataFrame:
 
 def species_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of all complete recent site checklists reporting each name."""
-    return E.species_frequency(_site_obs(spark, root))
+    return E.species_frequency(_staged_site_obs(spark, root))
 
 
 def effort_by_year_ranked(spark: SparkSession, root: str) -> DataFrame:
@@ -307,18 +308,18 @@ def effort_by_site_ranked(spark: SparkSession, root: str) -> DataFrame:
 
 def species_frequency_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Names listed from most to least frequently reported."""
-    return E.species_frequency_ranked(E.species_frequency(_site_obs(spark, root)))
+    return E.species_frequency_ranked(E.species_frequency(_staged_site_obs(spark, root)))
 
 
 def total_checklists(spark: SparkSession, root: str) -> DataFrame:
     """Complete recent site rows, each with the table-wide checklist count."""
-    rows = E.complete_recent(_site_obs(spark, root), CFG.recent_after_year)
+    rows = E.complete_recent(_staged_site_obs(spark, root), CFG.recent_after_year)
     return E.with_total_checklists(rows).select("src_order", "wetland_id", "lists")
 
 
 def site_checklist_counts(spark: SparkSession, root: str) -> DataFrame:
     """Complete recent site rows, each with its site's checklist count."""
-    rows = E.complete_recent(_site_obs(spark, root), CFG.recent_after_year)
+    rows = E.complete_recent(_staged_site_obs(spark, root), CFG.recent_after_year)
     return E.with_site_checklists(rows).select("src_order", "wetland_id", "wetland_buffer_id", "lists")
 
 
@@ -359,7 +360,7 @@ def guild_abundance_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     checklist only the observer copy holding its first row is summed.
     """
     wetlands, buffers = _layers(spark, root)
-    clean = _clean(spark, root)
+    clean = J.clean_rows_from_export(_read(spark, root, "sightings"))
     cfg = ReportConfig(wetland_match="first")
     tags = J.tags_for(clean, wetlands, buffers, cfg, first_event=True).where(F.col("wetland_buffer_id").isNotNull())
     rows = O.join_on_group(clean, tags, "inner").where(
@@ -381,12 +382,12 @@ def site_name_abundance(spark: SparkSession, root: str) -> DataFrame:
 
 def site_name_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of a site's complete recent checklists reporting each name."""
-    return M.site_name_frequency(_site_obs(spark, root))
+    return M.site_name_frequency(_staged_site_obs(spark, root))
 
 
 def site_species_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of a site's complete recent checklists reporting each focal species."""
-    return M.site_species_frequency(_site_obs(spark, root), CFG.focal_species)
+    return M.site_species_frequency(_staged_site_obs(spark, root), CFG.focal_species)
 
 
 def site_species_abundance(spark: SparkSession, root: str) -> DataFrame:

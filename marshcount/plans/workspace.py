@@ -49,3 +49,14 @@ def stage_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         reader = reader.schema(df.schema)
     return reader.parquet(path).select(*df.columns)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the shared work folder.
+
+    For small intermediate results that several jobs read: the plan above
+    them runs once, and a lost executor re-reads the checkpoint files
+    instead of recomputing it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
