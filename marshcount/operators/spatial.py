@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marshcount.config import BUFFER_METERS, CELL_DEGREES, CELL_METERS
 from marshcount.functions.geometry import covers, polygon_edges, within_distance
+from marshcount.functions.projection import with_projected_point
 
 
 def as_points(df: DataFrame, crs: str | None = None, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
@@ -131,3 +133,58 @@ def match_points(
     )
     joined = keyed.join(ix, cond, how)
     return joined.drop("_cx", "_cy", "_icx", "_icy", "min_x", "max_x", "min_y", "max_y", "edges")
+
+
+def spatial_join_all(
+    points: DataFrame,
+    layer: DataFrame,
+    cell: float = CELL_DEGREES,
+    x: str = "longitude",
+    y: str = "latitude",
+) -> DataFrame:
+    """Left point-in-polygon join: one row per point and polygon covering it.
+
+    ``layer`` has ``objectid``, ``feature_order`` and ``rings`` in the
+    points' system.  A point covered by k polygons appears k times; a point
+    covered by none (or with a NULL coordinate) appears once with NULL
+    ``objectid`` and ``feature_order``.
+    """
+    return match_points(points, polygon_index(layer, cell), cell, x, y)
+
+
+def spatial_join_first(
+    points: DataFrame,
+    layer: DataFrame,
+    key: str = "group_id",
+    cell: float = CELL_DEGREES,
+    x: str = "longitude",
+    y: str = "latitude",
+) -> DataFrame:
+    """One row per point ``key``: the id of the first polygon in layer order that covers it.
+
+    ``objectid`` is NULL for points no polygon covers.  The pick is a
+    ``min_by`` on ``feature_order``, combined per task before the shuffle.
+    """
+    matched = spatial_join_all(points.select(key, x, y), layer, cell, x, y)
+    return matched.groupBy(key).agg(F.min_by("objectid", "feature_order").alias("objectid"))
+
+
+def spatial_join_within(
+    points: DataFrame,
+    layer: DataFrame,
+    crs: str,
+    meters: float = BUFFER_METERS,
+    cell: float = CELL_METERS,
+    lon: str = "longitude",
+    lat: str = "latitude",
+) -> DataFrame:
+    """Inner join of points with the polygons they lie in or within ``meters`` of.
+
+    Points (longitude/latitude) are projected into the layer's Transverse
+    Mercator system ``crs``, whose rings are in metres; distances are
+    planar, to the nearest ring edge.  Adds ``easting``, ``northing``,
+    ``objectid`` and ``feature_order``; points matching nothing are dropped.
+    """
+    projected = with_projected_point(points, lon, lat, F.lit(crs))
+    index = polygon_index(layer, cell, pad=meters)
+    return match_points(projected, index, cell, x="easting", y="northing", distance=meters, how="inner")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marshcount.config import CELL_DEGREES
 from marshcount.operators.observations import CLEAN_COLUMNS, join_on_group
-from marshcount.operators.spatial import match_points, polygon_index
+from marshcount.operators.spatial import match_points, polygon_index, spatial_join_all, spatial_join_first
 
 _WETLAND = "wetland"
 _BUFFER = "buffer"
@@ -72,18 +72,14 @@ def checklist_tags(
 
 def wetland_matches(points: DataFrame, wetlands: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Left point-in-polygon join: one row per checklist and wetland holding it."""
-    index = polygon_index(wetlands, cell)
-    matched = match_points(points.select("group_id", "longitude", "latitude"), index, cell)
+    matched = spatial_join_all(points.select("group_id", "longitude", "latitude"), wetlands, cell)
     return matched.select("group_id", F.col("objectid").alias("wetland_id"))
 
 
 def buffer_first_match(points: DataFrame, buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """The buffer site of each checklist: first in layer order among buffers holding it."""
-    index = polygon_index(buffers, cell)
-    matched = match_points(points.select("group_id", "longitude", "latitude"), index, cell)
-    return matched.groupBy("group_id").agg(
-        F.min_by("objectid", "feature_order").alias("wetland_buffer_id")
-    )
+    first = spatial_join_first(points, buffers, "group_id", cell)
+    return first.select("group_id", F.col("objectid").alias("wetland_buffer_id"))
 
 
 def tag_observations(obs: DataFrame, tags: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
 from marshcount.operators import observations as O
 from marshcount.operators import report as R
-from marshcount.operators.spatial import as_points, match_points, polygon_index
+from marshcount.operators.spatial import as_points, spatial_join_within
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
 from marshcount.plans import jobs as J
@@ -264,11 +264,10 @@ def site_observations_within_distance(
 ) -> DataFrame:
     """Clean rows of checklists within ``meters`` of a wetland, from the wetland layer alone."""
     wetlands = _read(spark, root, "wetland_polygons")
-    crs = layer_crs(wetlands)
     clean = J.clean_rows_from_export(_read(spark, root, "sightings"))
-    pts = with_projected_point(O.checklist_locations(clean), "longitude", "latitude", F.lit(crs))
-    index = polygon_index(layer_geometry(wetlands), cell, pad=meters)
-    matched = match_points(pts, index, cell, x="easting", y="northing", distance=meters, how="inner")
+    matched = spatial_join_within(
+        O.checklist_locations(clean), layer_geometry(wetlands), layer_crs(wetlands), meters, cell
+    )
     tags = matched.select("group_id", F.col("objectid").alias("wetland_objectid"))
     return O.join_on_group(clean.select("src_order", "group_id"), tags, "inner")
 

@@ -143,3 +143,30 @@ def test_within_distance_against_brute_force(spark):
     got = {r["group_id"] for r in match_points(points, polygon_index(lyr, 700.0, pad=500.0), 700.0, x="x", y="y",
                                                distance=500.0, how="inner").collect()}
     assert got == {"edge499", "corner499", "inside"}
+
+
+def test_first_polygon_is_chosen_by_layer_order_not_id(spark):
+    from marshcount.operators.spatial import spatial_join_first
+    from tests.builders import rectangle
+
+    lyr = layer(spark, [(1, 2, rectangle(0, 0, 4, 4)), (2, 0, rectangle(2, 0, 6, 4)), (3, 1, rectangle(3, 0, 5, 4))])
+    pts = [("a", 1.0, 1.0), ("b", 2.5, 1.0), ("c", 3.5, 1.0), ("d", 9.0, 1.0), ("e", None, 1.0)]
+    points = spark.createDataFrame(pts, "group_id string, longitude double, latitude double")
+    got = {r["group_id"]: r["objectid"] for r in spatial_join_first(points, lyr, cell=1.0).collect()}
+    assert got == {"a": 1, "b": 2, "c": 2, "d": None, "e": None}
+
+
+@pytest.mark.parametrize("meters,expected", [(500.0, {"origin", "inside"}), (50.0, {"inside"})])
+def test_within_distance_projects_points_into_the_layer_grid(spark, meters, expected):
+    from marshcount.operators.spatial import spatial_join_within
+
+    # The grid origin (82.25 E, 21 N) projects to (1,000,000, 1,000,000) m exactly; the
+    # square starts 100 m east of it, and the second control point lies about 80 km away.
+    square = [[{"x": 1000100.0, "y": 999500.0}, {"x": 1001100.0, "y": 999500.0}, {"x": 1001100.0, "y": 1000500.0},
+               {"x": 1000100.0, "y": 1000500.0}, {"x": 1000100.0, "y": 999500.0}]]
+    lyr = layer(spark, [(7, 0, square)], crs=TM)
+    pts = [("origin", 82.25, 21.0), ("inside", 82.2548, 21.0), ("far", 81.5, 21.25), ("null", None, 21.0)]
+    points = spark.createDataFrame(pts, "group_id string, longitude double, latitude double")
+    got = spatial_join_within(points, lyr, TM, meters=meters, cell=700.0).collect()
+    assert {r["group_id"] for r in got} == expected
+    assert {r["objectid"] for r in got} == {7}
