@@ -83,6 +83,10 @@ CELL_METERS = 5000.0
 # Largest dimension table (rows) that is shipped to every task by broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
+# Largest grid index (estimated bytes) that is shipped to every task by
+# broadcast; a larger one is joined by a shuffle on the cell key.
+BROADCAST_MAX_INDEX_BYTES = 256 * 1024 * 1024
+
 
 def guild_names(guilds=GUILDS) -> tuple[str, ...]:
     """All guild labels in report order, the total guild first."""

@@ -9,10 +9,12 @@ horizontal band, which is all that the crossing count and the distance test
 of a point in that band can need, so a long river with hundreds of vertices
 is not copied whole into every cell it spans.
 
-The index is small next to the points and its size is known only at run
-time, so the join strategy (broadcast or shuffle) is left to adaptive query
-execution; a hot cell holding a large share of points is split by its skew
-handling.
+The index comes from the polygon layer, not from the observations, so it
+stays small while the points grow.  It is checkpointed and measured (rows
+and edges) before the join: under ``BROADCAST_MAX_INDEX_BYTES`` it is
+broadcast and the points are never shuffled, so a hot cell costs nothing
+extra; above it both sides shuffle on the cell key and adaptive execution
+splits a hot cell.
 """
 
 from __future__ import annotations
@@ -20,9 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marshcount.config import BUFFER_METERS, CELL_DEGREES, CELL_METERS
+from marshcount.config import BROADCAST_MAX_INDEX_BYTES, BUFFER_METERS, CELL_DEGREES, CELL_METERS
 from marshcount.functions.geometry import covers, polygon_edges, within_distance
 from marshcount.functions.projection import with_projected_point
+from marshcount.plans.workspace import cut_lineage
+
+# Rough bytes of one index row without its edges, and of one edge.
+_ROW_BYTES = 96
+_EDGE_BYTES = 48
 
 
 def as_points(df: DataFrame, crs: str | None = None, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
@@ -96,6 +103,19 @@ def polygon_index(
     )
 
 
+def sized_index(index: DataFrame, max_bytes: int = BROADCAST_MAX_INDEX_BYTES) -> DataFrame:
+    """The grid index, checkpointed, and marked for broadcast when its measured size allows.
+
+    One aggregation over the checkpoint counts rows and edges; the estimate
+    decides between a broadcast and a shuffled join, so what is broadcast
+    has a checked size.
+    """
+    saved = cut_lineage(index)
+    stats = saved.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges")).first()
+    size = stats["rows"] * _ROW_BYTES + (stats["edges"] or 0) * _EDGE_BYTES
+    return F.broadcast(saved) if size <= max_bytes else saved
+
+
 def match_points(
     points: DataFrame,
     index: DataFrame,
@@ -104,6 +124,7 @@ def match_points(
     y: str = "latitude",
     distance: float = 0.0,
     how: str = "left",
+    broadcast_bytes: int = BROADCAST_MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Joins points with the indexed polygons that cover them.
 
@@ -118,7 +139,7 @@ def match_points(
     keyed = points.withColumn("_cx", F.floor(px / size).cast("long")).withColumn(
         "_cy", F.floor(py / size).cast("long")
     )
-    ix = index.withColumnRenamed("cell_x", "_icx").withColumnRenamed("cell_y", "_icy")
+    ix = sized_index(index, broadcast_bytes).withColumnRenamed("cell_x", "_icx").withColumnRenamed("cell_y", "_icy")
     test = covers(F.col("edges"), px, py) if distance <= 0 else within_distance(
         F.col("edges"), px, py, distance
     )

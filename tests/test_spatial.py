@@ -170,3 +170,23 @@ def test_within_distance_projects_points_into_the_layer_grid(spark, meters, expe
     got = spatial_join_within(points, lyr, TM, meters=meters, cell=700.0).collect()
     assert {r["group_id"] for r in got} == expected
     assert {r["objectid"] for r in got} == {7}
+
+
+def test_index_too_large_to_broadcast_gives_the_same_matches(spark):
+    lyr = layer(spark, [(oid, order, _diamond(cx, cy, r)) for oid, order, cx, cy, r in DIAMONDS])
+    rng = random.Random(11)
+    pts = [(f"P{k}", (82 * 1024 + rng.randint(-12, 90)) / 1024.0, (21 * 1024 + rng.randint(-12, 60)) / 1024.0)
+           for k in range(500)]
+    points = spark.createDataFrame(pts, "group_id string, longitude double, latitude double")
+    index = polygon_index(lyr, 0.05)
+    small = {(r["group_id"], r["objectid"]) for r in match_points(points, index, 0.05).collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = match_points(points, index, 0.05, broadcast_bytes=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        got = {(r["group_id"], r["objectid"]) for r in shuffled.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert got == small
