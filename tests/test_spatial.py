@@ -190,3 +190,42 @@ def test_index_too_large_to_broadcast_gives_the_same_matches(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert got == small
+
+
+def _inside_or_near(x, y, rings, meters):
+    inside = False
+    best = float("inf")
+    for ring in rings:
+        pts = [(p["x"], p["y"]) for p in ring]
+        if len(pts) < 2:
+            continue
+        if pts[0] != pts[-1]:
+            pts.append(pts[0])
+        for (x1, y1), (x2, y2) in zip(pts, pts[1:]):
+            if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+                inside = not inside
+            dx, dy = x2 - x1, y2 - y1
+            t = 0.0 if dx == dy == 0 else max(0.0, min(1.0, ((x - x1) * dx + (y - y1) * dy) / (dx * dx + dy * dy)))
+            best = min(best, ((x - x1 - t * dx) ** 2 + (y - y1 - t * dy) ** 2) ** 0.5)
+    return inside or best <= meters
+
+
+def test_distance_tagging_of_sample_tables_matches_all_pairs(spark, data_dir):
+    import os
+
+    from marshcount.plans import queries as Q
+
+    root = os.path.join(data_dir, "sf0.001")
+    wetlands = spark.read.parquet(f"{root}/wetland_polygons.parquet")
+    crs = wetlands.where(F.col("crs").isNotNull()).first()["crs"]
+    points = with_projected_point(Q.checklist_locations(spark, root), "longitude", "latitude", F.lit(crs))
+    polygons = [(r["objectid"], r["rings"]) for r in wetlands.select("objectid", "rings").collect() if r["rings"]]
+    expected = {
+        (p["group_id"], oid)
+        for p in points.collect()
+        if p["easting"] is not None
+        for oid, rings in polygons
+        if _inside_or_near(p["easting"], p["northing"], rings, 500.0)
+    }
+    got = {(r["group_id"], r["wetland_objectid"]) for r in Q.site_observations_within_distance(spark, root).collect()}
+    assert expected and got == expected
