@@ -175,3 +175,22 @@ def test_row_type_schema_of_summary(spark):
     assert fields == {
         "group_id": T.StringType(), "no_sp": T.LongType(), "longitude": T.DoubleType(), "latitude": T.DoubleType(),
     }
+
+
+def test_report_does_not_depend_on_partition_count(spark, data_dir):
+    from marshcount.plans import queries as Q
+
+    root = os.path.join(data_dir, "sf0.001")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            site_obs = Q._site_obs(spark, root)
+            report = J.site_report(site_obs, Q._read(spark, root, "bird_taxa"), Q._read(spark, root, "wetland_buffers"))
+            plan = report._jdf.queryExecution().executedPlan().toString()
+            assert "EvalPython" not in plan and "NestedLoopJoin" not in plan
+            results.append(sorted((tuple(r[:5]) for r in report.collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] and results[0] == results[1]
