@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marshcount.functions.projection import inverse_rings, reproject_layer, with_projected_point
@@ -229,3 +231,42 @@ def test_distance_tagging_of_sample_tables_matches_all_pairs(spark, data_dir):
     }
     got = {(r["group_id"], r["wetland_objectid"]) for r in Q.site_observations_within_distance(spark, root).collect()}
     assert expected and got == expected
+
+
+def _covers_exactly(x, y, rings):
+    from fractions import Fraction
+
+    x, y = Fraction(x), Fraction(y)
+    inside = False
+    for ring in rings:
+        pts = [(Fraction(p["x"]), Fraction(p["y"])) for p in ring]
+        if pts[0] != pts[-1]:
+            pts.append(pts[0])
+        for (x1, y1), (x2, y2) in zip(pts, pts[1:]):
+            if (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1) and min(x1, x2) <= x <= max(x1, x2) \
+                    and min(y1, y2) <= y <= max(y1, y2):
+                return True
+            if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
+                inside = not inside
+    return inside
+
+
+_vertex = st.fixed_dictionaries({"x": st.integers(0, 12).map(float), "y": st.integers(0, 12).map(float)})
+_ring = st.lists(_vertex, min_size=3, max_size=7)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    polygons=st.lists(st.lists(_ring, min_size=1, max_size=2), min_size=1, max_size=3),
+    points=st.lists(st.tuples(st.integers(-2, 26), st.integers(-2, 26)), min_size=1, max_size=60),
+    cell=st.sampled_from([0.7, 2.0, 5.0, 50.0]),
+)
+def test_grid_join_agrees_with_exact_containment(spark, polygons, points, cell):
+    lyr = layer(spark, [(i + 1, i, rings) for i, rings in enumerate(polygons)])
+    pts = [(f"P{k}", px / 2.0, py / 2.0) for k, (px, py) in enumerate(points)]
+    df = spark.createDataFrame(pts, "group_id string, longitude double, latitude double")
+    got = {(r["group_id"], r["objectid"]) for r in match_points(df, polygon_index(lyr, cell), cell, how="inner").collect()}
+    expected = {
+        (gid, i + 1) for gid, x, y in pts for i, rings in enumerate(polygons) if _covers_exactly(x, y, rings)
+    }
+    assert got == expected
