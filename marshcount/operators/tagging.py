@@ -24,7 +24,7 @@ def _layer_index(layer: DataFrame, name: str, cell: float) -> DataFrame:
     return polygon_index(layer, cell).withColumn("layer", F.lit(name))
 
 
-def _aggregate_matches(matched: DataFrame, wetland_match: str, carried: list[str]) -> DataFrame:
+def _per_checklist(matched: DataFrame, carried: list[str], wetland_match: str) -> DataFrame:
     is_w = F.col("layer") == _WETLAND
     is_b = F.col("layer") == _BUFFER
     per_checklist = matched.groupBy("group_id").agg(
@@ -36,15 +36,40 @@ def _aggregate_matches(matched: DataFrame, wetland_match: str, carried: list[str
             "wetland_buffer_id"
         ),
     )
-    if wetland_match == "all":
-        wet = per_checklist.select(
-            "*", F.explode_outer("_wetlands").alias("_w")
-        ).withColumn("wetland_id", F.col("_w.objectid"))
-    elif wetland_match == "first":
-        wet = per_checklist.withColumn("wetland_id", F.try_element_at("_wetlands", F.lit(1))["objectid"])
-    else:
+    ids = F.transform(F.col("_wetlands"), lambda w: w["objectid"])
+    if wetland_match == "first":
+        ids = F.slice(ids, 1, 1)
+    elif wetland_match != "all":
         raise ValueError(f"wetland_match must be 'all' or 'first', not {wetland_match!r}")
-    return wet.select("group_id", "wetland_id", "wetland_buffer_id", *carried)
+    return per_checklist.select("group_id", *carried, ids.alias("wetland_ids"), "wetland_buffer_id")
+
+
+def explode_wetlands(df: DataFrame) -> DataFrame:
+    """One row per id in ``wetland_ids`` as ``wetland_id``; one row with NULL when the list is empty."""
+    return df.withColumn("wetland_id", F.explode_outer("wetland_ids")).drop("wetland_ids")
+
+
+def _match_layers(points: DataFrame, wetlands: DataFrame, buffers: DataFrame, cell: float) -> DataFrame:
+    index = _layer_index(wetlands, _WETLAND, cell).unionByName(_layer_index(buffers, _BUFFER, cell))
+    return match_points(points, index, cell)
+
+
+def checklist_tag_lists(
+    points: DataFrame,
+    wetlands: DataFrame,
+    buffers: DataFrame,
+    cell: float = CELL_DEGREES,
+    wetland_match: str = "all",
+) -> DataFrame:
+    """One row per checklist: its wetlands as a list, its buffer site and carried columns.
+
+    ``wetland_ids`` holds every wetland covering the point in layer order
+    (only the first with ``wetland_match="first"``); it is empty outside
+    every wetland.  Keeping the list in one row lets a single join attach
+    tags and list length to every observation without repeating rows.
+    """
+    carried = [c for c in points.columns if c not in ("group_id", "longitude", "latitude")]
+    return _per_checklist(_match_layers(points, wetlands, buffers, cell), carried, wetland_match)
 
 
 def checklist_tags(
@@ -65,9 +90,8 @@ def checklist_tags(
     every buffer are kept.
     """
     carried = [c for c in points.columns if c not in ("group_id", "longitude", "latitude")]
-    index = _layer_index(wetlands, _WETLAND, cell).unionByName(_layer_index(buffers, _BUFFER, cell))
-    matched = match_points(points, index, cell)
-    return _aggregate_matches(matched, wetland_match, carried)
+    lists = checklist_tag_lists(points, wetlands, buffers, cell, wetland_match)
+    return explode_wetlands(lists).select("group_id", "wetland_id", "wetland_buffer_id", *carried)
 
 
 def wetland_matches(points: DataFrame, wetlands: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:

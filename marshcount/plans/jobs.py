@@ -22,11 +22,17 @@ from marshcount.operators.observations import (
     CLEAN_COLUMNS,
     checklist_locations,
     checklist_summary,
-    clean_observations,
     clean_rows,
+    join_on_group,
     with_list_length,
 )
-from marshcount.operators.tagging import checklist_tags, site_observations
+from marshcount.operators.tagging import (
+    checklist_tag_lists,
+    checklist_tags,
+    explode_wetlands,
+    keep_in_sites,
+    site_observations,
+)
 from marshcount.plans.workspace import stage_table
 from marshcount.sources.export import normalized_export
 from marshcount.sources.layers import layer_geometry, split_layer
@@ -201,11 +207,22 @@ def export_to_report(
     report table and the report CSV; each write replaces the previous copy,
     so rerunning after an interruption gives the same tables with no
     duplicated rows.
+
+    The observation rows are shuffled once: list length, wetland list and
+    buffer site of every checklist come from one aggregation and one
+    spatial join, and a single join attaches them to each row.  The snapshot
+    keeps ``wetland_ids`` and ``wetland_buffer_id`` beside the clean columns,
+    so the site observations are a filter and an explode of it.
     """
-    export = normalized_export(raw)
-    clean = clean_observations(export, cfg.escapee_codes, cfg.season_start_month)
-    clean = snapshot_observations(clean, f"{out_dir}/clean_observations")
-    tagged = stage_table(tag_sites(clean, wetlands, buffers, cfg), f"{out_dir}/site_observations")
+    rows = clean_rows_from_export(raw, cfg)
+    w = reproject_layer(layer_geometry(wetlands))
+    b = reproject_layer(layer_geometry(buffers))
+    lists = checklist_tag_lists(checklist_summary(rows), w, b, cfg.cell_degrees, cfg.wetland_match)
+    tagged_rows = join_on_group(rows, lists, "left").select(*CLEAN_COLUMNS, "wetland_ids", "wetland_buffer_id")
+    snapshot = snapshot_observations(tagged_rows, f"{out_dir}/clean_observations")
+    clean = snapshot.select(*CLEAN_COLUMNS)
+    in_sites = explode_wetlands(keep_in_sites(snapshot)).select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")
+    tagged = stage_table(in_sites, f"{out_dir}/site_observations")
     report = stage_table(site_report(tagged, taxa, buffers, cfg), f"{out_dir}/report_table")
     csv_path = f"{out_dir}/report_csv"
     write_report_csv(report, csv_path, single_file=True, order=report_order(report_metric_order(cfg)))
