@@ -167,3 +167,20 @@ def test_null_tokens_and_bad_values(spark):
     assert clean[0]["month"] is None and clean[0]["year"] is None and clean[0]["latitude"] is None
     assert clean[0]["duration_minutes"] is None
     assert clean[1]["group_id"] == "S1" and clean[1]["day"] is None
+
+
+@pytest.mark.parametrize("match", ["all", "first"])
+def test_export_job_tags_rows_like_the_two_step_path(inputs, spark, scratch, match):
+    raw, clean, _, taxa, buffers = inputs
+    wetlands = layer(spark, [(2, 0, rectangle(2, 0, 4, 2)), (1, 1, rectangle(0, 0, 2, 2)), (3, 2, rectangle(10, 0, 12, 2))])
+    cfg = ReportConfig(min_checklists=1, focal_species=CFG.focal_species, wetland_match=match)
+    run = J.export_to_report(raw, wetlands, buffers, taxa, scratch, cfg)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert run.clean.columns == J.clean_from_export(raw, cfg).columns
+    assert rows(run.clean) == rows(J.clean_from_export(raw, cfg))
+    two_step = J.tag_sites(J.clean_from_export(raw, cfg), wetlands, buffers, cfg)
+    assert run.site_observations.columns == two_step.columns
+    assert rows(run.site_observations) == rows(two_step)
