@@ -194,3 +194,37 @@ def test_report_does_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] and results[0] == results[1]
+
+
+def test_taxonomy_csv_headers_quotes_and_missing_values(spark, scratch):
+    from marshcount.sources.taxonomy import scan_taxonomy
+
+    # Made-up taxonomy rows: a quoted name with a comma, NA fields and a non-numeric estimate.
+    text = (
+        'Sort,eBird English Name 2022,Order,Migratory Status Within India,Onepercent Estimates\n'
+        '1,"Duck, Spot-billed",Anseriformes,Resident,1200\n'
+        '2,Gadwall,Anseriformes,NA,NA\n'
+        '3,Little Grebe,Podicipediformes,Resident,unknown\n'
+    )
+    path = os.path.join(scratch, "taxa.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    got = sorted(tuple(r) for r in scan_taxonomy(spark, path).collect())
+    assert got == [
+        ("Duck, Spot-billed", "Anseriformes", "Resident", 1200.0),
+        ("Gadwall", "Anseriformes", None, None),
+        ("Little Grebe", "Podicipediformes", "Resident", None),
+    ]
+
+
+def test_snapshot_round_trip_keeps_rows_schema_and_unknown_years(spark, scratch):
+    from marshcount.sources.sinks import snapshot_observations
+
+    rows = [{"observation_date": d, "sampling_event_identifier": f"S{i}"} for i, d in enumerate(
+        ["2016-07-01", "2016-01-01", "bad-date", "2020-02-29"])]
+    clean = _clean(spark, rows)
+    path = os.path.join(scratch, "snapshot")
+    assert snapshot_observations(clean, path).count() == 4
+    again = snapshot_observations(clean, path)
+    assert again.schema == clean.schema
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
