@@ -33,7 +33,7 @@ from marshcount.operators.tagging import (
     keep_in_sites,
     site_observations,
 )
-from marshcount.plans.workspace import stage_table
+from marshcount.plans.workspace import write_table
 from marshcount.sources.export import normalized_export
 from marshcount.sources.layers import layer_geometry, split_layer
 from marshcount.sources.sinks import read_report_csv, report_order, snapshot_observations, write_report_csv
@@ -222,8 +222,8 @@ def export_to_report(
     snapshot = snapshot_observations(tagged_rows, f"{out_dir}/clean_observations")
     clean = snapshot.select(*CLEAN_COLUMNS)
     in_sites = explode_wetlands(keep_in_sites(snapshot)).select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")
-    tagged = stage_table(in_sites, f"{out_dir}/site_observations")
-    report = stage_table(site_report(tagged, taxa, buffers, cfg), f"{out_dir}/report_table")
+    tagged = write_table(in_sites, f"{out_dir}/site_observations")
+    report = write_table(site_report(tagged, taxa, buffers, cfg), f"{out_dir}/report_table")
     csv_path = f"{out_dir}/report_csv"
     write_report_csv(report, csv_path, single_file=True, order=report_order(report_metric_order(cfg)))
     return ExportRun(clean=clean, site_observations=tagged, report=report, report_csv=csv_path)

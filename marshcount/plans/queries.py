@@ -26,7 +26,7 @@ from marshcount.operators.spatial import as_points, spatial_join_within
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
 from marshcount.plans import jobs as J
-from marshcount.plans.workspace import run_key, stage_table, work_dir
+from marshcount.plans.workspace import scratch_path, stage_table
 from marshcount.sources.export import normalized_export as _normalized_export
 from marshcount.sources.layers import layer_crs, layer_geometry, split_layer
 from marshcount.sources.sinks import snapshot_observations
@@ -40,10 +40,6 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _scratch(spark: SparkSession, job: str, root: str, *params: object) -> str:
-    return f"{work_dir(spark)}/{job}/{run_key(root, *params)}"
-
-
 def _export(spark, root):
     return _normalized_export(_read(spark, root, "sightings"))
 
@@ -63,8 +59,7 @@ def _site_obs(spark, root, cfg: ReportConfig = CFG):
 
 def _staged_site_obs(spark, root, cfg: ReportConfig = CFG):
     """Site observations written once for analyses that read them in several branches."""
-    path = _scratch(spark, "site_observations", root, cfg)
-    return stage_table(_site_obs(spark, root, cfg), path)
+    return stage_table(_site_obs(spark, root, cfg), "site_observations")
 
 
 def _points(spark, root):
@@ -127,14 +122,12 @@ def list_length(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_observations(spark: SparkSession, root: str) -> DataFrame:
     """The clean observation table, saved partitioned by season year and read back."""
-    path = _scratch(spark, "clean_observations", root)
-    return snapshot_observations(_clean(spark, root), path)
+    return snapshot_observations(_clean(spark, root), scratch_path(spark, "clean_observations"))
 
 
 def observation_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The clean table reloaded from its saved, year-partitioned copy."""
-    path = _scratch(spark, "observation_snapshot", root)
-    return snapshot_observations(_clean(spark, root), path)
+    return snapshot_observations(_clean(spark, root), scratch_path(spark, "observation_snapshot"))
 
 
 def complete_list_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -448,13 +441,13 @@ def report_site_details(spark: SparkSession, root: str) -> DataFrame:
 def _report(spark, root, cfg: ReportConfig = CFG):
     site_obs = _staged_site_obs(spark, root, cfg)
     report = J.site_report(site_obs, _read(spark, root, "bird_taxa"), _read(spark, root, "wetland_buffers"), cfg)
-    return stage_table(report, _scratch(spark, "site_report", root, cfg))
+    return stage_table(report, "site_report")
 
 
 def site_report(spark: SparkSession, root: str) -> DataFrame:
     """The per-site report; also written as one CSV file next to the saved table."""
     report = _report(spark, root)
-    J.write_report(report, _scratch(spark, "site_report_csv", root))
+    J.write_report(report, scratch_path(spark, "site_report_csv"))
     return report
 
 
@@ -465,7 +458,7 @@ def site_report_first_wetland(spark: SparkSession, root: str) -> DataFrame:
 
 def report_csv(spark: SparkSession, root: str) -> DataFrame:
     """The report written as CSV and parsed back."""
-    return J.write_report(_report(spark, root), _scratch(spark, "report_csv", root))
+    return J.write_report(_report(spark, root), scratch_path(spark, "report_csv"))
 
 
 def area_abundance_points(spark: SparkSession, root: str) -> DataFrame:
@@ -481,6 +474,6 @@ def export_to_report(spark: SparkSession, root: str) -> DataFrame:
         wetlands,
         buffers,
         _read(spark, root, "bird_taxa"),
-        _scratch(spark, "export_to_report", root),
+        scratch_path(spark, "export_to_report"),
     )
     return run.report

@@ -1,15 +1,16 @@
 """Where jobs keep the tables they write between stages.
 
 Intermediate tables go under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so they survive the loss of any executor and a
-rerun overwrites them in place.  Only a local session without that setting
+(``spark.checkpoint.dir``), so they survive the loss of any executor, each
+in a folder of its own.  Outputs that a caller names keep their path and are
+replaced by a rerun.  Only a local session without that setting
 gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,25 +33,35 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def run_key(*parts: object) -> str:
-    """A stable folder name for a job's inputs and parameters, so reruns overwrite."""
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one intermediate table, under the shared work folder.
 
+    Every call gets another folder, so no job can replace a table that an
+    earlier, still lazy result reads.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-def stage_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet (replacing any earlier copy) and reads it back.
 
-    Cuts the lineage, so later stages that read the table several times
-    start from the written copy instead of recomputing it.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path``, replacing the whole earlier copy, and reads it back.
+
+    The overwrite is static whatever the session says, so partitions absent
+    from ``df`` do not survive from an earlier run.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    reader = df.sparkSession.read
-    if partition_by:
-        reader = reader.schema(df.schema)
-    return reader.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a scratch folder of its own and reads it back.
+
+    Cuts the lineage, so later stages that read the table several times
+    start from the written copy instead of recomputing it.
+    """
+    return write_table(df, scratch_path(df.sparkSession, name))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
