@@ -7,12 +7,12 @@ divided at random into partitions, and every partition's share of a set is one
 signature.  The number of partitions follows the band: with the most differences
 that linked sets can have, about ``SHARED_SIGNATURES`` partitions are still expected
 untouched, so linked sets share a signature but for a chance below one in
-10^12.  (Subsets of several partitions would be signatures as well, but single ones
+10^9.  (Subsets of several partitions would be signatures as well, but single ones
 need the fewest at this similarity.)
 
 Sets that share signatures are compared exactly.  A signature's sets are not all
-paired: each is compared with one of them, another one for every
-signature, which finds the groups; then sets in different groups that still share
+paired: each is compared with one of them, drawn in one of a few
+random orders, which finds the groups; then sets in different groups that still share
 a signature are paired.  Signatures used by more than ``COMMON`` sets (a passage that
 many texts quote) go on drawing new partners instead, for ``ROUNDS`` rounds.
 
@@ -32,14 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marshcount.llm.components import connected_components
-from marshcount.llm.staging import staged
+from marshcount.llm.staging import discard, staged
 from marshcount.llm.wordhash import byte_blocks, byte_class, mix, word_hashes
 
 WORDS = 5
 PERCENT = 75
-SHARED_SIGNATURES = 32
+SHARED_SIGNATURES = 24
 COMMON = 24
 ROUNDS = 3
+DRAWS = 4
 _IS_WORD = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _BAND = 2.0
 
@@ -134,8 +135,12 @@ _SCANNED = "doc_id long, n_shingles long, set_key long, hashes array<long>"
 
 
 def _drawn_pairs(uses: DataFrame, seed: int) -> DataFrame:
-    """Pairs each set of a signature with one of them, drawn anew for every signature and seed."""
-    mask = F.xxhash64("signature", F.lit(seed))
+    """Pairs each set of a signature with one of them.
+
+    Which one, follows one of ``DRAWS`` random orders of all sets, so copies that share all
+    signatures meet a few partners and not one for every signature.
+    """
+    mask = F.xxhash64(F.pmod("signature", F.lit(DRAWS)), F.lit(seed))
     drawn = uses.groupBy("signature").agg(F.min(F.col("set_key").bitwiseXOR(mask)).alias("drawn"))
     partner = F.col("drawn").bitwiseXOR(mask)
     return uses.join(drawn, "signature").select(F.col("set_key").alias("a"), partner.alias("b")).where("a != b")
@@ -167,10 +172,13 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id``: the smallest id reachable by links."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    scanned = staged(docs.mapInArrow(_scan(False, percent), _SCANNED), "signatures")
-    uses = scanned.select(F.explode("hashes").alias("signature"), "set_key")
+    signed = staged(docs.mapInArrow(_scan(False, percent), _SCANNED), "signatures")
+    scanned = staged(signed.select("doc_id", "n_shingles", "set_key"), "set_keys")
+    uses = signed.select(F.explode("hashes").alias("signature"), "set_key")
     shared = uses.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
-    uses = staged(uses.join(shared.select("signature"), "signature", "left_semi").distinct(), "shared_signatures")
+    shared = staged(shared.select("signature"), "common_signatures")
+    uses = staged(uses.join(shared, "signature", "left_semi").distinct(), "shared_signatures")
+    discard(signed)
 
     compared = uses.select("set_key").distinct()
     holders = scanned.select("set_key", "doc_id").join(compared, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))

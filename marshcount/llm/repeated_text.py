@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marshcount.llm.staging import staged
+from marshcount.llm.staging import discard, staged
 from marshcount.llm.wordhash import WindowHash, byte_blocks
 
 LENGTH = 100
@@ -176,7 +176,9 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -
     """
     units = staged(text_units(docs, length, anchor), "text_units")
     common = units.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
+    common = staged(common, "shared_anchors")
     shared = staged(units.join(common, "anchor", "left_semi"), "shared_units")
+    discard(units)
 
     first = shared.groupBy("unit").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("uses")).where("uses > 1")
     mixed = shared.groupBy("anchor").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).where("low != high")
@@ -187,12 +189,14 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -
     judged = staged(
         judged.where(repeats | F.col("mixed")).select("doc_id", "start", "n", repeats.alias("repeats")), "judged_units"
     )
+    discard(shared)
 
     open_texts = _with_runs(docs, judged.where(~F.col("repeats")), "inner")
     single = staged(
         open_texts.mapInArrow(_single_positions(length), "doc_id long, start int, rank long, again boolean"), "single_positions"
     )
     first = single.groupBy("rank").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("uses")).where("uses > 1")
+    first = staged(first.select("rank", "first_doc"), "repeated_ranks")
     later = single.join(first, "rank").where(F.col("again") | (F.col("first_doc") < F.col("doc_id")))
     return judged.where("repeats").select("doc_id", "start", "n").unionByName(
         later.select("doc_id", "start", F.lit(1).alias("n"))

@@ -2,16 +2,20 @@
 
 Operators here work in several passes over large tables.  A pass is written to
 the shared work folder, and the shuffle files it needed are dropped as soon as it
-is written, so disk use is that of the largest pass and not of all together.
+is written; the table itself can go once nothing reads it any more.  So disk use is
+that of the largest pass and not of all together.
 """
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from marshcount.plans.workspace import stage_table
+from marshcount.plans.workspace import scratch_path, write_table
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -20,6 +24,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     before = conf.get(_CLEANUP, "false")
     conf.set(_CLEANUP, "true")
     try:
-        return stage_table(df, name)
+        path = scratch_path(df.sparkSession, name)
+        table = write_table(df, path)
+        _folders[table] = path
+        return table
     finally:
         conf.set(_CLEANUP, before)
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes the files of a table that :func:`staged` wrote; results still to be computed must not read it."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
