@@ -13,10 +13,14 @@ longitude/latitude on WGS 84 is rejected with an error.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marshcount.sources.taxonomy import broadcast_if_small
+
 # WGS 84 ellipsoid: semi-major axis (m) and inverse flattening.
 WGS84_A = 6378137.0
 WGS84_INVF = 298.257223563
@@ -50,6 +54,7 @@ _DELTA = (
 
 KIND_TM = "transverse_mercator"
 KIND_GEOGRAPHIC = "geographic"
+TM_PARAMETERS = ("Central_Meridian", "Scale_Factor", "False_Easting", "False_Northing", "Latitude_Of_Origin")
 
 
 def _param(crs: Column, name: str) -> Column:
@@ -72,6 +77,7 @@ def crs_kind(crs: Column) -> Column:
         & text.rlike(r'(?i)PROJECTION\[\s*"Transverse_Mercator"\s*\]')
         & _is_wgs84(text)
         & text.rlike(r'(?i)UNIT\[\s*"Met(er|re)"\s*,\s*1(\.0*)?\s*[\],]')
+        & reduce(and_, [_param(text, name).isNotNull() for name in TM_PARAMETERS])
     )
     geographic = (text.rlike(r"(?i)^GEOGCS\[") & _is_wgs84(text)) | F.upper(text).isin(
         "EPSG:4326", "OGC:CRS84", "WGS84"
@@ -170,11 +176,12 @@ def with_crs_parameters(df: DataFrame, crs: str = "crs") -> DataFrame:
     """Adds ``_kind`` and ``_p`` (projection parameters) for each row's system.
 
     Parameters are parsed once per distinct system text and joined back, so
-    the text is never re-parsed per vertex.
+    the text is never re-parsed per vertex.  They are broadcast after a count,
+    as nearly all rows of a layer share one system.
     """
     systems = df.select(crs).distinct().where(F.col(crs).isNotNull())
     params = systems.select(crs, crs_kind(F.col(crs)).alias("_kind"), tm_parameters(F.col(crs)).alias("_p"))
-    return df.join(params, crs, "left")
+    return df.join(broadcast_if_small(params), crs, "left")
 
 
 def _inverse_stage1(v: Column, p: Column) -> Column:

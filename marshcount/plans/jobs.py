@@ -33,11 +33,11 @@ from marshcount.operators.tagging import (
     keep_in_sites,
     site_observations,
 )
-from marshcount.plans.workspace import write_table
+from marshcount.plans.workspace import cut_lineage, write_table
 from marshcount.sources.export import normalized_export
 from marshcount.sources.layers import layer_geometry, split_layer
 from marshcount.sources.sinks import read_report_csv, report_order, snapshot_observations, write_report_csv
-from marshcount.sources.taxonomy import with_taxonomy
+from marshcount.sources.taxonomy import broadcast_if_small, with_taxonomy
 
 DEFAULT = ReportConfig()
 
@@ -128,10 +128,11 @@ def site_measures(
 
     All measures are per site (frequency denominators included), so
     dropping the other sites before aggregating changes no value and
-    spares the aggregations their rows.
+    spares the aggregations their rows.  The selected sites are computed once
+    and broadcast if few, so site observations are not shuffled to filter them.
     """
     effort = E.effort_by_site(site_obs, cfg.recent_after_year)
-    selected = E.well_sampled_sites(effort, cfg.min_checklists)
+    selected = broadcast_if_small(cut_lineage(E.well_sampled_sites(effort, cfg.min_checklists)))
     rows = R.keep_selected_sites(site_obs, selected) if selected_only else site_obs
     sites = buffers.join(
         selected.select(F.col("wetland_buffer_id").alias("objectid")), "objectid", "left_semi"

@@ -48,6 +48,11 @@ def _clean(spark, root, cfg: ReportConfig = CFG):
     return J.clean_from_export(_read(spark, root, "sightings"), cfg)
 
 
+def _clean_rows(spark, root):
+    """Clean rows without list length: one scan, no shuffle."""
+    return J.clean_rows_from_export(_read(spark, root, "sightings"))
+
+
 def _layers(spark, root):
     return _read(spark, root, "wetland_polygons"), _read(spark, root, "wetland_buffers")
 
@@ -62,6 +67,12 @@ def _staged_site_obs(spark, root, cfg: ReportConfig = CFG):
     return stage_table(_site_obs(spark, root, cfg), "site_observations")
 
 
+def _staged_list_rows(spark, root, *columns: str):
+    """Complete recent site rows, written once with only the columns that effort and frequencies read."""
+    rows = E.complete_recent(_site_obs(spark, root), CFG.recent_after_year)
+    return stage_table(rows.select("group_id", "all_species_reported", "year", *columns), "list_rows")
+
+
 def _points(spark, root):
     return O.checklist_locations(J.clean_rows_from_export(_read(spark, root, "sightings")))
 
@@ -132,32 +143,33 @@ def observation_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_list_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows from complete checklists."""
-    return E.keep_complete(_clean(spark, root)).select("src_order", "group_id", "all_species_reported")
+    return E.keep_complete(_clean_rows(spark, root)).select("src_order", "group_id", "all_species_reported")
 
 
 def recent_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows from season years after 2014."""
-    return E.keep_recent(_clean(spark, root), CFG.recent_after_year).select("src_order", "year", "cyear", "month")
+    return E.keep_recent(_clean_rows(spark, root), CFG.recent_after_year).select("src_order", "year", "cyear", "month")
 
 
 def countable_taxa_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows of countable taxa."""
-    return M.keep_countable_taxa(_clean(spark, root)).select("src_order", "category", "common_name")
+    return M.keep_countable_taxa(_clean_rows(spark, root)).select("src_order", "category", "common_name")
 
 
 def numeric_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows with a count, and the count as a number."""
-    return M.keep_numeric_counts(_clean(spark, root)).select("src_order", "observation_count", "count_value")
+    return M.keep_numeric_counts(_clean_rows(spark, root)).select("src_order", "observation_count", "count_value")
 
 
 def focal_species_rows(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows of the focal species, labelled by name."""
-    return M.keep_focal_species(_clean(spark, root), CFG.focal_species).select("src_order", "metric")
+    return M.keep_focal_species(_clean_rows(spark, root), CFG.focal_species).select("src_order", "metric")
 
 
 def first_row_per_checklist(spark: SparkSession, root: str) -> DataFrame:
     """The first clean row of every checklist."""
-    first = O.first_per_checklist(_clean(spark, root))
+    rows = _clean_rows(spark, root)
+    first = O.join_on_group(O.first_per_checklist(rows), O.list_lengths(rows), "left")
     return first.select("group_id", *[c for c in O.CLEAN_COLUMNS if c != "group_id"])
 
 
@@ -176,7 +188,7 @@ def taxonomy_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def guild_labels(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows labelled with every guild their order belongs to."""
-    tagged = with_taxonomy(_clean(spark, root), _read(spark, root, "bird_taxa"))
+    tagged = with_taxonomy(_clean_rows(spark, root), _read(spark, root, "bird_taxa"))
     return M.with_guilds(tagged, CFG.guilds).select("src_order", "common_name", "taxon_order", "metric")
 
 
@@ -285,7 +297,7 @@ def well_sampled_sites(spark: SparkSession, root: str) -> DataFrame:
 
 def species_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of all complete recent site checklists reporting each name."""
-    return E.species_frequency(_staged_site_obs(spark, root))
+    return E.species_frequency(_staged_list_rows(spark, root, "common_name"))
 
 
 def effort_by_year_ranked(spark: SparkSession, root: str) -> DataFrame:
@@ -300,18 +312,18 @@ def effort_by_site_ranked(spark: SparkSession, root: str) -> DataFrame:
 
 def species_frequency_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Names listed from most to least frequently reported."""
-    return E.species_frequency_ranked(E.species_frequency(_staged_site_obs(spark, root)))
+    return E.species_frequency_ranked(E.species_frequency(_staged_list_rows(spark, root, "common_name")))
 
 
 def total_checklists(spark: SparkSession, root: str) -> DataFrame:
     """Complete recent site rows, each with the table-wide checklist count."""
-    rows = E.complete_recent(_staged_site_obs(spark, root), CFG.recent_after_year)
+    rows = _staged_list_rows(spark, root, "src_order", "wetland_id")
     return E.with_total_checklists(rows).select("src_order", "wetland_id", "lists")
 
 
 def site_checklist_counts(spark: SparkSession, root: str) -> DataFrame:
     """Complete recent site rows, each with its site's checklist count."""
-    rows = E.complete_recent(_staged_site_obs(spark, root), CFG.recent_after_year)
+    rows = _staged_list_rows(spark, root, "src_order", "wetland_id", "wetland_buffer_id")
     return E.with_site_checklists(rows).select("src_order", "wetland_id", "wetland_buffer_id", "lists")
 
 
@@ -374,12 +386,12 @@ def site_name_abundance(spark: SparkSession, root: str) -> DataFrame:
 
 def site_name_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of a site's complete recent checklists reporting each name."""
-    return M.site_name_frequency(_staged_site_obs(spark, root))
+    return M.site_name_frequency(_staged_list_rows(spark, root, "wetland_buffer_id", "common_name"))
 
 
 def site_species_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Share of a site's complete recent checklists reporting each focal species."""
-    return M.site_species_frequency(_staged_site_obs(spark, root), CFG.focal_species)
+    return M.site_species_frequency(_staged_list_rows(spark, root, "wetland_buffer_id", "common_name"), CFG.focal_species)
 
 
 def site_species_abundance(spark: SparkSession, root: str) -> DataFrame:

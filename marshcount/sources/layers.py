@@ -31,6 +31,8 @@ def split_layer(layer: DataFrame, id_name: str = "wetland_buffer_id") -> tuple[D
 
 
 def layer_crs(layer: DataFrame) -> str | None:
-    """The layer's coordinate system text (one row is read)."""
-    row = layer.where(F.col("crs").isNotNull()).select("crs").limit(1).collect()
-    return row[0][0] if row else None
+    """The layer's coordinate system text; a layer that mixes several is rejected."""
+    found = layer.where(F.col("crs").isNotNull()).select("crs").distinct().limit(2).collect()
+    if len(found) > 1:
+        raise ValueError(f"the layer mixes coordinate systems: {found[0][0]!r} and {found[1][0]!r}")
+    return found[0][0] if found else None
