@@ -31,8 +31,8 @@ from marshcount.llm.wordhash import WORD_BYTES, byte_blocks, byte_class, mix, wo
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_TEXT = 4 << 20
-PARTITION_GRAMS = 4_000_000
+BLOCK_TEXT = 2 << 20
+PARTITION_GRAMS = 1_500_000
 _IS_WORD = byte_class(WORD_BYTES)
 
 
