@@ -12,6 +12,12 @@ def _lowest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
 
 
+def _digest(links: DataFrame) -> tuple:
+    """The number of links and two hashes over all of them; equal for equal sets of links."""
+    sides = [F.bit_xor(F.xxhash64(*order)) for order in (("a", "b"), ("b", "a"))]
+    return tuple(links.agg(F.count("*"), *sides).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: ``node, component``.
 
@@ -22,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     exchanged, and a node with very many of them is aggregated before the shuffle.
     """
     links = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    before = _digest(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_lowest_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -30,8 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             low.select("a", F.col("low").alias("b"))
         )
-        small = staged(small.where("a != b").distinct(), "links")
-        settled = small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty()
-        links = small
-        if settled:
+        links = staged(small.where("a != b").distinct(), "links")
+        after = _digest(links)
+        if after == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = after

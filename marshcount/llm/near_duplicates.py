@@ -11,10 +11,10 @@ untouched, so linked sets share a signature but for a chance below one in
 need the fewest at this similarity.)
 
 Sets that share signatures are compared exactly.  A signature's sets are not all
-paired: each is compared with one of them, drawn in one of a few
-random orders, which finds the groups; then sets in different groups that still share
-a signature are paired.  Signatures used by more than ``COMMON`` sets (a passage that
-many texts quote) go on drawing new partners instead, for ``ROUNDS`` rounds.
+paired: each is compared with the most central of them, which finds the groups; then
+sets in different groups that still share a signature are paired.  Signatures used by more
+than ``COMMON`` sets (a passage that many texts quote) draw partners at random
+instead, until a round of draws finds no new link.
 
 Odd input: NULL and empty texts, and texts without words, have an empty set and link
 with nothing; a text of fewer than five words is one shingle; texts with equal
@@ -39,7 +39,6 @@ WORDS = 5
 PERCENT = 75
 SHARED_SIGNATURES = 24
 COMMON = 24
-ROUNDS = 3
 DRAWS = 4
 _IS_WORD = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _BAND = 2.0
@@ -146,6 +145,18 @@ def _drawn_pairs(uses: DataFrame, seed: int) -> DataFrame:
     return uses.join(drawn, "signature").select(F.col("set_key").alias("a"), partner.alias("b")).where("a != b")
 
 
+def _central_pairs(uses: DataFrame) -> DataFrame:
+    """Pairs each set of a signature with the one of them whose signatures are used most.
+
+    In a family of texts that were edited from one original, that is the original or the
+    least edited text, which is the one that all others are most similar to.
+    """
+    sets = uses.groupBy("set_key").agg(F.sum("uses").alias("weight"))
+    weighed = uses.join(sets.withColumn("weight", F.col("weight") * 1024 + F.pmod("set_key", F.lit(1024))), "set_key")
+    centre = weighed.groupBy("signature").agg(F.max_by("set_key", "weight").alias("b"))
+    return uses.join(centre, "signature").select(F.col("set_key").alias("a"), "b").where("a != b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by exact comparison."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -175,9 +186,11 @@ def near_duplicate_groups(
     signed = staged(docs.mapInArrow(_scan(False, percent), _SCANNED), "signatures")
     scanned = staged(signed.select("doc_id", "n_shingles", "set_key"), "set_keys")
     uses = signed.select(F.explode("hashes").alias("signature"), "set_key")
-    shared = uses.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low != high")
-    shared = staged(shared.select("signature"), "common_signatures")
-    uses = staged(uses.join(shared, "signature", "left_semi").distinct(), "shared_signatures")
+    shared = uses.groupBy("signature").agg(
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
+    )
+    shared = staged(shared.where("low != high").select("signature", "uses"), "common_signatures")
+    uses = staged(uses.join(shared, "signature").distinct(), "shared_signatures")
     discard(signed)
 
     compared = uses.select("set_key").distinct()
@@ -185,21 +198,22 @@ def near_duplicate_groups(
     sets = docs.join(holders.select("doc_id"), "doc_id", "left_semi").mapInArrow(_scan(True, percent), _SCANNED)
     sets = staged(sets.select("set_key", F.col("n_shingles").alias("n"), "hashes"), "compared_sets")
 
-    links = staged(_linked(_drawn_pairs(uses, 0), sets, percent), "set_links")
-    groups = connected_components(links)
-    for seed in range(1, ROUNDS + 1):
+    groups = connected_components(staged(_linked(_central_pairs(uses), sets, percent), "set_links"))
+    uses = uses.select("signature", "set_key")
+    draw = 0
+    while True:
         rest = staged(_across_groups(uses, groups), "open_signatures")
-        few = rest.where(F.col("uses") <= COMMON) if seed == 1 else rest.limit(0)
-        left, right = few.toDF("signature", "a", "ga", "uses_a"), few.toDF("signature", "b", "gb", "uses_b")
-        pairs = left.join(right, "signature").where("a < b and ga != gb").select("a", "b")
-        pairs = pairs.unionByName(_drawn_pairs(rest.where(F.col("uses") > COMMON), seed))
+        pairs = _drawn_pairs(rest.where(F.col("uses") > COMMON), draw)
+        if draw == 0:
+            few = rest.where(F.col("uses") <= COMMON)
+            left, right = few.toDF("signature", "a", "group_a", "uses_a"), few.toDF("signature", "b", "group_b", "uses_b")
+            pairs = pairs.unionByName(left.join(right, "signature").where("a < b and group_a != group_b").select("a", "b"))
         more = staged(_linked(pairs, sets, percent), "set_links")
         if more.isEmpty():
-            if seed > 1:
-                break
-            continue
-        links = links.unionByName(more)
-        groups = connected_components(links)
+            break
+        groups = connected_components(groups.toDF("a", "b").unionByName(more))
+        uses = rest.select("signature", "set_key")
+        draw += 1
 
     named = scanned.select("doc_id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
     named = staged(named.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")), "grouped_documents")

@@ -76,6 +76,17 @@ def test_near_duplicates_match_all_pairs(documents):
     assert near_duplicate_groups(documents(texts).where("false")).count() == 0
 
 
+def test_a_large_family_is_linked_through_its_original(documents):
+    """Each made-up copy is close to the original alone: any two copies differ in too many shingles."""
+    original = prose(7, 600)
+    texts = [edited(original, 100 + k, 15) for k in range(150)]
+    texts.insert(90, original)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(texts)).collect()}
+    want = brute_force_groups(texts)
+    assert got == want and len({group for _, group in want.values()}) < 5
+    assert len({group for _, group in brute_force_groups([t for t in texts if t != original]).values()}) > 50
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
