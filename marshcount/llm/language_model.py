@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marshcount.llm.staging import staged
+from marshcount.llm.staging import rows_per_batch, staged
 from marshcount.llm.wordhash import WORD_BYTES, byte_blocks, byte_class, mix, word_hashes
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_TEXT = 2 << 20
+BLOCKS_PER_BATCH = 4
 PARTITION_GRAMS = 1_500_000
 _IS_WORD = byte_class(WORD_BYTES)
 
@@ -150,12 +151,16 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = staged(text_blocks(docs), "text_blocks")
     words = blocks.agg(F.sum("words")).first()[0] or 0
     partitions = max(1, -(-words // PARTITION_GRAMS))
-    answers = None
-    for n in range(1, order + 1):
-        sent = blocks.select("block", "texts").mapInArrow(_send(n, partitions), "block long, part int, grams binary, uses binary")
-        totals = sent.groupBy("part").applyInPandas(_total, "block long, part int, totals binary")
-        totals = staged(totals, f"gram_totals_{n}").withColumn("n", F.lit(n))
-        answers = totals if answers is None else answers.unionByName(totals)
-    lists = answers.groupBy("block").agg(F.collect_list(F.struct("n", "part", "totals")).alias("answers"))
-    scored = blocks.join(lists, "block", "left").select("doc_ids", "texts", "answers")
-    return scored.mapInArrow(_score(order, words), "doc_id long, n_words long, log_score double, mean_log_score double")
+    with rows_per_batch(docs.sparkSession, BLOCKS_PER_BATCH):
+        answers = None
+        for n in range(1, order + 1):
+            sent = blocks.select("block", "texts").mapInArrow(
+                _send(n, partitions), "block long, part int, grams binary, uses binary"
+            )
+            totals = sent.groupBy("part").applyInPandas(_total, "block long, part int, totals binary")
+            totals = staged(totals, f"gram_totals_{n}").withColumn("n", F.lit(n))
+            answers = totals if answers is None else answers.unionByName(totals)
+        lists = answers.groupBy("block").agg(F.collect_list(F.struct("n", "part", "totals")).alias("answers"))
+        scored = blocks.join(lists, "block", "left").select("doc_ids", "texts", "answers")
+        schema = "doc_id long, n_words long, log_score double, mean_log_score double"
+        return staged(scored.mapInArrow(_score(order, words), schema), "text_scores")

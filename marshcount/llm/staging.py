@@ -8,9 +8,11 @@ that of the largest pass and not of all together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marshcount.plans.workspace import scratch_path, write_table
 
@@ -37,3 +39,17 @@ def discard(table: DataFrame) -> None:
     spark = table.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside, tables of large rows are read and handed to Python ``rows`` at a time, which bounds the memory of a task."""
+    names = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
