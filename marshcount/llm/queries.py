@@ -44,16 +44,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest_neighbours(_read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.startswith(f"{kind}:"))).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts of each kind of personal data per document, a digest of the pattern finds, and all spans."""
     docs = _read(spark, root, "documents")
     field = personal_data.train(docs)
     found = docs.select("doc_id", personal_data.find_personal_data("text", field).alias("found"))
     kinds = F.split("found.base", ",")
-    counts = [
-        F.size(F.filter(kinds, lambda s, k=kind: s.startswith(f"{k}:"))).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+    counts = [_count_of(kinds, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("found.base", 256).alias("base_sha256"), F.col("found.spans").alias("spans"))
 
 

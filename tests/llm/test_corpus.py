@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marshcount.llm import queries
 from marshcount.llm import language, language_model, mixing, nearest, packing, personal_data, toxicity
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -178,3 +179,11 @@ def test_backoff_scores_match_counting(documents):
         assert got[i].n_words == len(own) and got[i].log_score == pytest.approx(score)
     assert got[4].mean_log_score is None
     assert language_model.backoff_scores(documents(texts).where("false")).count() == 0
+
+
+def test_personal_data_is_counted_by_kind(documents, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    texts = ["a@example.org and b@example.org at 10.0.0.1", "+1 555 010 9999, card 4111 1111 1111 1111", None]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.personal_data_spans(documents(texts).sparkSession, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0)]
