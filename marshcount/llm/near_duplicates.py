@@ -13,8 +13,8 @@ need the fewest at this similarity.)
 Sets that share signatures are compared exactly.  A signature's sets are not all
 paired: each is compared with the most central of them, which finds the groups; then
 sets in different groups that still share a signature are paired.  Signatures used by more
-than ``COMMON`` sets (a passage that many texts quote) draw partners at random
-instead, until a round of draws finds no new link.
+than ``COMMON`` sets (large families of edited copies) draw partners at random
+instead, more in each round, up to one for every signature of a set.
 
 Odd input: NULL and empty texts, and texts without words, have an empty set and link
 with nothing; a text of fewer than five words is one shingle; texts with equal
@@ -28,7 +28,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marshcount.llm.components import connected_components
@@ -39,7 +39,8 @@ WORDS = 5
 PERCENT = 75
 SHARED_SIGNATURES = 24
 COMMON = 24
-DRAWS = 4
+SMALL = 128
+ORDERS = (4, 32, 256)
 _IS_WORD = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _BAND = 2.0
 
@@ -71,7 +72,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WORDS) -> l
 
 def band_partitions(largest: int, percent: int = PERCENT) -> int:
     """Partitions for sets of up to ``largest`` shingles: enough that linked ones agree in many."""
-    if largest < 128:
+    if largest < SMALL:
         return 1 << 20
     differ = 2 * largest * (100 - percent) / (100 + percent)
     for n in range(32, largest):
@@ -81,7 +82,11 @@ def band_partitions(largest: int, percent: int = PERCENT) -> int:
 
 
 def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Signatures of one set: per band it belongs to, one for each partition it has shingles in."""
+    """Signatures of one set: per band it belongs to, one for each partition it has shingles in.
+
+    The lowest bit marks bands of small sets, where every shingle is a signature; the next
+    one tells the two bands of a set apart.
+    """
     if not len(shingles):
         return shingles
     found = []
@@ -95,7 +100,8 @@ def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         order = np.argsort(part, kind="stable")
         part, salted = part[order], salted[order]
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        found.append(mix(np.add.reduceat(salted, starts) + part[starts]))
+        kind = 2 * (b % 2) + (largest < SMALL)
+        found.append(mix(np.add.reduceat(salted, starts) + part[starts]) & ~np.uint64(3) | np.uint64(kind))
     return np.concatenate(found)
 
 
@@ -133,16 +139,38 @@ def _scan(with_sets: bool, percent: int):
 _SCANNED = "doc_id long, n_shingles long, set_key long, hashes array<long>"
 
 
-def _drawn_pairs(uses: DataFrame, seed: int) -> DataFrame:
-    """Pairs each set of a signature with one of them.
+def _of_kind(uses: str, kind: int) -> Column:
+    """The signatures of one band of small sets, rarest first."""
+    return F.sort_array(F.filter(uses, lambda s: s["signature"].bitwiseAND(F.lit(3)) == kind))
+
+
+def _rare_signatures(uses: DataFrame, percent: int) -> DataFrame:
+    """Per set the signatures that links need: ``signature, uses, set_key``.
+
+    Small sets have a signature for every shingle, and linked ones share at least
+    ``percent`` of them.  So they also share one of the rarest that are left when all but one of that many of the
+    most used ones go, and common passages lead to no comparison.  Two more stay,
+    for shingles that fall into one partition.
+    """
+    sets = uses.groupBy("set_key", "n_shingles").agg(F.collect_set(F.struct("uses", "signature")).alias("all"))
+    kept = [F.filter("all", lambda s: s["signature"].bitwiseAND(F.lit(1)) == 0)]
+    for band in (_of_kind("all", 1), _of_kind("all", 3)):
+        spare = F.size(band) - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 3
+        kept.append(F.slice(band, F.lit(1), F.greatest(F.lit(0), spare)))
+    return sets.select("set_key", F.explode(F.concat(*kept)).alias("s")).select("s.signature", "s.uses", "set_key")
+
+
+def _drawn_pairs(uses: DataFrame, orders: int) -> DataFrame:
+    """Pairs each set of a signature with one of them, if that is in another group.
 
-    Which one, follows one of ``DRAWS`` random orders of all sets, so copies that share all
+    Which one, follows one of ``orders`` random orders of all sets, so copies that share all
     signatures meet a few partners and not one for every signature.
     """
-    mask = F.xxhash64(F.pmod("signature", F.lit(DRAWS)), F.lit(seed))
-    drawn = uses.groupBy("signature").agg(F.min(F.col("set_key").bitwiseXOR(mask)).alias("drawn"))
+    mask = F.xxhash64(F.pmod("signature", F.lit(orders)), F.lit(orders))
+    place = F.col("set_key").bitwiseXOR(mask)
+    drawn = uses.groupBy("signature").agg(F.min(place).alias("drawn"), F.min_by("group", place).alias("drawn_group"))
     partner = F.col("drawn").bitwiseXOR(mask)
-    return uses.join(drawn, "signature").select(F.col("set_key").alias("a"), partner.alias("b")).where("a != b")
+    return uses.join(drawn, "signature").where("group != drawn_group").select(F.col("set_key").alias("a"), partner.alias("b"))
 
 
 def _central_pairs(uses: DataFrame) -> DataFrame:
@@ -185,12 +213,12 @@ def near_duplicate_groups(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = staged(docs.mapInArrow(_scan(False, percent), _SCANNED), "signatures")
     scanned = staged(signed.select("doc_id", "n_shingles", "set_key"), "set_keys")
-    uses = signed.select(F.explode("hashes").alias("signature"), "set_key")
+    uses = signed.select(F.explode("hashes").alias("signature"), "set_key", "n_shingles")
     shared = uses.groupBy("signature").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
     )
     shared = staged(shared.where("low != high").select("signature", "uses"), "common_signatures")
-    uses = staged(uses.join(shared, "signature").distinct(), "shared_signatures")
+    uses = staged(_rare_signatures(uses.join(shared, "signature"), percent), "shared_signatures")
     discard(signed)
 
     compared = uses.select("set_key").distinct()
@@ -200,20 +228,17 @@ def near_duplicate_groups(
 
     groups = connected_components(staged(_linked(_central_pairs(uses), sets, percent), "set_links"))
     uses = uses.select("signature", "set_key")
-    draw = 0
-    while True:
+    for orders in ORDERS:
         rest = staged(_across_groups(uses, groups), "open_signatures")
-        pairs = _drawn_pairs(rest.where(F.col("uses") > COMMON), draw)
-        if draw == 0:
+        pairs = _drawn_pairs(rest.where(F.col("uses") > COMMON), orders)
+        if orders == ORDERS[0]:
             few = rest.where(F.col("uses") <= COMMON)
             left, right = few.toDF("signature", "a", "group_a", "uses_a"), few.toDF("signature", "b", "group_b", "uses_b")
             pairs = pairs.unionByName(left.join(right, "signature").where("a < b and group_a != group_b").select("a", "b"))
         more = staged(_linked(pairs, sets, percent), "set_links")
-        if more.isEmpty():
-            break
-        groups = connected_components(groups.toDF("a", "b").unionByName(more))
-        uses = rest.select("signature", "set_key")
-        draw += 1
+        if not more.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").unionByName(more))
+        uses = rest.where(F.col("uses") > COMMON).select("signature", "set_key")
 
     named = scanned.select("doc_id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
     named = staged(named.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")), "grouped_documents")
