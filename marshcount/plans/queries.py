@@ -18,6 +18,7 @@ from marshcount.config import BUFFER_METERS, CELL_METERS, ReportConfig
 from marshcount.functions.calendar import fixed_day, parse_date
 from marshcount.functions.calendar import season_year as _season_year
 from marshcount.functions.projection import reproject_layer, with_projected_point
+from marshcount.operators import comparisons as C
 from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
 from marshcount.operators import observations as O
@@ -489,3 +490,34 @@ def export_to_report(spark: SparkSession, root: str) -> DataFrame:
         scratch_path(spark, "export_to_report"),
     )
     return run.report
+
+
+# ---- comparisons ---------------------------------------------------------------------
+
+
+def migratory_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Species richness of each site split by migratory status."""
+    return C.migratory_status_summary(_site_obs(spark, root), _read(spark, root, "bird_taxa"))
+
+
+def one_percent_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Sites where a species' rounded mean count reaches its 1% population estimate."""
+    return C.one_percent_sites(site_name_abundance(spark, root), _read(spark, root, "bird_taxa"))
+
+
+def taxonomy_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Names that guild measures lose because the taxonomy lacks them."""
+    return C.taxonomy_gaps(_site_obs(spark, root), _read(spark, root, "bird_taxa"))
+
+
+def effort_corrected_richness(spark: SparkSession, root: str) -> DataFrame:
+    """Guild richness of well-sampled sites at equal effort, and its estimated true value."""
+    columns = ("wetland_buffer_id", "category", "common_name")
+    rows = _staged_list_rows(spark, root, *columns)
+    selected = E.well_sampled_sites(E.effort_by_site(rows, CFG.recent_after_year), CFG.min_checklists)
+    return C.effort_corrected_richness(rows, selected, _read(spark, root, "bird_taxa"))
+
+
+def area_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """How bird counts and richness grow with wetland area, per guild."""
+    return C.area_scaling(_report(spark, root), CFG.guilds)
