@@ -11,10 +11,10 @@ untouched, so linked sets share a signature but for a chance below one in
 need the fewest at this similarity.)
 
 Sets that share signatures are compared exactly.  A signature's sets are not all
-paired: each is compared with the most central of them, which finds the groups; then
-sets in different groups that still share a signature are paired.  Signatures used by more
-than ``COMMON`` sets (large families of edited copies) draw partners at random
-instead, more in each round, up to one for every signature of a set.
+paired: each is compared with the most central of them, which finds most groups; then
+sets in different groups that still share a signature are paired.  Where more than
+``COMMON`` sets share one (large families of edited copies), no pairs are listed: the
+family is compared in blocks, and only links that join two groups leave a task.
 
 Odd input: NULL and empty texts, and texts without words, have an empty set and link
 with nothing; a text of fewer than five words is one shingle; texts with equal
@@ -40,7 +40,7 @@ PERCENT = 75
 SHARED_SIGNATURES = 24
 COMMON = 24
 SMALL = 128
-ORDERS = (4, 32, 256)
+BLOCK_SHINGLES = 500_000
 _IS_WORD = byte_class(b" \t\n\x0b\x0c\r", negate=True)
 _BAND = 2.0
 
@@ -72,8 +72,6 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WORDS) -> l
 
 def band_partitions(largest: int, percent: int = PERCENT) -> int:
     """Partitions for sets of up to ``largest`` shingles: enough that linked ones agree in many."""
-    if largest < SMALL:
-        return 1 << 20
     differ = 2 * largest * (100 - percent) / (100 + percent)
     for n in range(32, largest):
         if n * exp(-differ / n) * (1 - exp(-(largest - differ / 2) / n)) >= SHARED_SIGNATURES:
@@ -96,7 +94,7 @@ def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         if b < 0 or len(shingles) > largest:
             continue
         salted = mix(shingles + np.uint64(b + 1))
-        part = salted % np.uint64(band_partitions_of(largest, percent))
+        part = salted if largest < SMALL else salted % np.uint64(band_partitions_of(largest, percent))
         order = np.argsort(part, kind="stable")
         part, salted = part[order], salted[order]
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
@@ -149,30 +147,16 @@ def _rare_signatures(uses: DataFrame, percent: int) -> DataFrame:
 
     Small sets have a signature for every shingle, and linked ones share at least
     ``percent`` of them.  So they also share one of the rarest that are left when all but one of that many of the
-    most used ones go, and common passages lead to no comparison.  Two more stay,
-    for shingles that fall into one partition.
+    most used ones go, and common passages lead to no comparison.
     """
     sets = uses.groupBy("set_key", "n_shingles").agg(F.collect_set(F.struct("uses", "signature")).alias("all"))
     kept = [F.filter("all", lambda s: s["signature"].bitwiseAND(F.lit(1)) == 0)]
     for band in (_of_kind("all", 1), _of_kind("all", 3)):
-        spare = F.size(band) - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 3
+        spare = F.size(band) - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
         kept.append(F.slice(band, F.lit(1), F.greatest(F.lit(0), spare)))
     return sets.select("set_key", F.explode(F.concat(*kept)).alias("s")).select("s.signature", "s.uses", "set_key")
 
 
-def _drawn_pairs(uses: DataFrame, orders: int) -> DataFrame:
-    """Pairs each set of a signature with one of them, if that is in another group.
-
-    Which one, follows one of ``orders`` random orders of all sets, so copies that share all
-    signatures meet a few partners and not one for every signature.
-    """
-    mask = F.xxhash64(F.pmod("signature", F.lit(orders)), F.lit(orders))
-    place = F.col("set_key").bitwiseXOR(mask)
-    drawn = uses.groupBy("signature").agg(F.min(place).alias("drawn"), F.min_by("group", place).alias("drawn_group"))
-    partner = F.col("drawn").bitwiseXOR(mask)
-    return uses.join(drawn, "signature").where("group != drawn_group").select(F.col("set_key").alias("a"), partner.alias("b"))
-
-
 def _central_pairs(uses: DataFrame) -> DataFrame:
     """Pairs each set of a signature with the one of them whose signatures are used most.
 
@@ -199,11 +183,59 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across_groups(uses: DataFrame, groups: DataFrame) -> DataFrame:
-    """Signature uses with their group, where the signature's sets are in several groups."""
+    """Signature uses with their group and the signature's first set, where its sets are in several groups."""
     named = uses.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
     named = named.select("signature", "set_key", "group")
-    several = named.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("uses"))
-    return named.join(several.where("low != high").select("signature", "uses"), "signature")
+    several = named.groupBy("signature").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("uses"), F.min("set_key").alias("first")
+    )
+    return named.join(several.where("low != high").select("signature", "uses", "first"), "signature")
+
+
+def _joining_links(percent: int):
+    """Links between groups among the sets of two blocks; each found link joins its groups for the rest of the task."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("n")
+        keys, n, label = (table[c].to_numpy() for c in ("set_key", "n", "group"))
+        label, ends = label.copy(), np.concatenate([[0], np.cumsum(n)])
+        distinct, ids = np.unique(table["hashes"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        last = np.searchsorted(n, n * 100 // percent, "right")
+        mine = np.zeros(len(distinct), np.uint8)
+        a, b = [], []
+        for i in range(len(keys)):
+            others = slice(i + 1, last[i])
+            if others.start >= others.stop or (label[others] == label[i]).all():
+                continue
+            mine[ids[ends[i] : ends[i + 1]]] = 1
+            inside = mine[ids[ends[i + 1] : ends[last[i]]]]
+            common = np.add.reduceat(inside, ends[others] - ends[i + 1], dtype=np.int64)
+            mine[ids[ends[i] : ends[i + 1]]] = 0
+            for j in i + 1 + np.flatnonzero(100 * common >= percent * (n[i] + n[others] - common)):
+                if label[j] != label[i]:
+                    a.append(keys[i])
+                    b.append(keys[j])
+                    label[label == label[j]] = label[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _family_links(families: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join groups within families of sets (``node, component``), comparing all of a family's sets in blocks."""
+    named = families.toDF("set_key", "family").join(groups.toDF("set_key", "group"), "set_key", "left")
+    named = named.withColumn("group", F.coalesce("group", "set_key")).join(sets.select("set_key", "n"), "set_key")
+    sizes = named.groupBy("family").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n").alias("total"))
+    blocks = sizes.where("low != high").select("family", F.ceil(F.col("total") / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_key"), "blocks")
+    dealt = named.join(blocks, "family").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("family", "group", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return dealt.join(sets, "set_key").groupBy("family", "i", "j").applyInArrow(_joining_links(percent), "a long, b long")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links."""
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").unionByName(links))
 
 
 def near_duplicate_groups(
@@ -227,18 +259,13 @@ def near_duplicate_groups(
     sets = staged(sets.select("set_key", F.col("n_shingles").alias("n"), "hashes"), "compared_sets")
 
     groups = connected_components(staged(_linked(_central_pairs(uses), sets, percent), "set_links"))
-    uses = uses.select("signature", "set_key")
-    for orders in ORDERS:
-        rest = staged(_across_groups(uses, groups), "open_signatures")
-        pairs = _drawn_pairs(rest.where(F.col("uses") > COMMON), orders)
-        if orders == ORDERS[0]:
-            few = rest.where(F.col("uses") <= COMMON)
-            left, right = few.toDF("signature", "a", "group_a", "uses_a"), few.toDF("signature", "b", "group_b", "uses_b")
-            pairs = pairs.unionByName(left.join(right, "signature").where("a < b and group_a != group_b").select("a", "b"))
-        more = staged(_linked(pairs, sets, percent), "set_links")
-        if not more.isEmpty():
-            groups = connected_components(groups.toDF("a", "b").unionByName(more))
-        uses = rest.where(F.col("uses") > COMMON).select("signature", "set_key")
+    rest = staged(_across_groups(uses.select("signature", "set_key"), groups), "open_signatures")
+    few = rest.where(F.col("uses") <= COMMON).select("signature", "set_key", "group")
+    left, right = few.toDF("signature", "a", "group_a"), few.toDF("signature", "b", "group_b")
+    pairs = left.join(right, "signature").where("a < b and group_a != group_b").select("a", "b")
+    groups = _joined(groups, staged(_linked(pairs, sets, percent), "set_links"))
+    families = connected_components(rest.where(F.col("uses") > COMMON).select(F.col("set_key").alias("a"), F.col("first").alias("b")))
+    groups = _joined(groups, staged(_family_links(families, groups, sets, percent), "family_links"))
 
     named = scanned.select("doc_id", "n_shingles", "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
     named = staged(named.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group")), "grouped_documents")

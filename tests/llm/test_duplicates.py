@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from marshcount.llm import near_duplicates
 from marshcount.llm.components import connected_components
 from marshcount.llm.exact_dedup import ambiguous_chunk_ids, content_chunks, exact_duplicates
 from marshcount.llm.near_duplicates import near_duplicate_groups
@@ -87,6 +88,16 @@ def test_a_large_family_is_linked_through_its_original(documents):
     assert len({group for _, group in brute_force_groups([t for t in texts if t != original]).values()}) > 50
 
 
+def test_a_large_family_without_its_original_keeps_every_link(documents, monkeypatch):
+    """Made-up copies around the threshold: some pairs are linked, most are not, and all share signatures."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 9_000)
+    original = prose(8, 600)
+    texts = [edited(original, 500 + k, 8 + k % 5) for k in range(90)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(texts)).collect()}
+    want = brute_force_groups(texts)
+    assert got == want and 2 < len({group for _, group in want.values()}) < 90
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
