@@ -38,25 +38,25 @@ _IS_WORD = byte_class(WORD_BYTES)
 
 
 def text_blocks(docs: DataFrame, size: int = BLOCK_TEXT) -> DataFrame:
-    """Documents in blocks of about ``size`` bytes, one row each, named after their first document."""
+    """Documents in blocks of about ``size`` bytes, one row each, with a number of its own."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column(1), size):
                 n = len(offsets) - 1
                 ids = batch.column(0).slice(first, n)
-                words = len(word_hashes(data, offsets, _IS_WORD)[0])
                 texts = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes()))
+                words = sum(len(word_hashes(d, o, _IS_WORD)[0]) for _, d, o in byte_blocks(texts))
                 whole = pa.array([0, n], pa.int32())
                 columns = [
-                    ids.slice(0, 1),
                     pa.array([words], pa.int64()),
                     pa.ListArray.from_arrays(whole, pa.concat_arrays([ids])),
                     pa.ListArray.from_arrays(whole, texts.cast(pa.string())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "words", "doc_ids", "texts"])
+                yield pa.RecordBatch.from_arrays(columns, names=["words", "doc_ids", "texts"])
 
-    return docs.mapInArrow(gather, "block long, words long, doc_ids array<long>, texts array<string>")
+    blocks = docs.mapInArrow(gather, "words long, doc_ids array<long>, texts array<string>")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _grams(texts: pa.Array, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -119,30 +119,32 @@ def _own_counts(grams: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _score(order: int, corpus_words: int):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, texts = batch.column(0)[i].values, batch.column(1)[i].values
-                answers = sorted(batch.column(2)[i].as_py() or [], key=lambda a: (a["n"], a["part"]))
-                counts = []
-                for n, (grams, row) in enumerate(_grams(texts, order), start=1):
-                    keys, at, own = _own_counts(grams, row)
-                    totals = np.frombuffer(b"".join(a["totals"] for a in answers if a["n"] == n), np.int64)
-                    totals = np.concatenate([np.zeros(len(keys) - len(totals), np.int64), totals])  # hash 0: no such n-gram
-                    counts.append(np.where(grams > 0, totals[at] - own, 0))
-                size = np.bincount(row, minlength=len(ids))
-                others = np.maximum(corpus_words - size[row], 1)
-                score = np.log(np.maximum(counts[0], BACKOFF) / others) + (order - 1) * np.log(BACKOFF)
-                for n in range(1, order):
-                    before = np.concatenate([[0], counts[n - 1][:-1]])
-                    seen = (counts[n] > 0) & (before > 0)
-                    ratio = np.log(np.maximum(counts[n], 1) / np.maximum(before, 1)) + (order - 1 - n) * np.log(BACKOFF)
-                    score = np.where(seen, ratio, score)
-                total = np.bincount(row, score, len(ids))
-                mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(total), mean], names=["a", "b", "c", "d"])
-
-    return scan
+    """Scores the documents of one block from the totals that answer it."""
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, texts = (block[name].combine_chunks().flatten() for name in ("doc_ids", "texts"))
+        answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
+        orders, parts = answers["n"].to_numpy(), answers["totals"]
+        counts = []
+        for n, (grams, row) in enumerate(_grams(texts, order), start=1):
+            keys, at, own = _own_counts(grams, row)
+            totals = np.frombuffer(b"".join(parts[int(i)].as_py() for i in np.flatnonzero(orders == n)), np.int64)
+            totals = np.concatenate([np.zeros(len(keys) - len(totals), np.int64), totals])  # hash 0: no such n-gram
+            counts.append(np.where(grams > 0, totals[at] - own, 0))
+        size = np.bincount(row, minlength=len(ids))
+        others = np.maximum(corpus_words - size[row], 1)
+        score = np.log(np.maximum(counts[0], BACKOFF) / others) + (order - 1) * np.log(BACKOFF)
+        for n in range(1, order):
+            before = np.concatenate([[0], counts[n - 1][:-1]])
+            seen = (counts[n] > 0) & (before > 0)
+            ratio = np.log(np.maximum(counts[n], 1) / np.maximum(before, 1)) + (order - 1 - n) * np.log(BACKOFF)
+            score = np.where(seen, ratio, score)
+        total = np.bincount(row, score, len(ids))
+        mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
+        names = ["doc_id", "n_words", "log_score", "mean_log_score"]
+        return pa.table([ids, pa.array(size), pa.array(total), mean], names=names)
+
+    return score
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -160,7 +162,6 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             totals = sent.groupBy("part").applyInPandas(_total, "block long, part int, totals binary")
             totals = staged(totals, f"gram_totals_{n}").withColumn("n", F.lit(n))
             answers = totals if answers is None else answers.unionByName(totals)
-        lists = answers.groupBy("block").agg(F.collect_list(F.struct("n", "part", "totals")).alias("answers"))
-        scored = blocks.join(lists, "block", "left").select("doc_ids", "texts", "answers")
         schema = "doc_id long, n_words long, log_score double, mean_log_score double"
-        return staged(scored.mapInArrow(_score(order, words), schema), "text_scores")
+        texts = blocks.select("block", "doc_ids", "texts").groupBy("block")
+        return staged(texts.cogroup(answers.groupBy("block")).applyInArrow(_score(order, words), schema), "text_scores")

@@ -181,6 +181,11 @@ def test_backoff_scores_match_counting(documents):
     assert language_model.backoff_scores(documents(texts).where("false")).count() == 0
 
 
+def test_texts_without_words_have_no_score(documents):
+    got = backoff_scores(documents([None, "", " .,"])).collect()
+    assert sorted((r.doc_id, r.n_words, r.mean_log_score) for r in got) == [(0, 0, None), (1, 0, None), (2, 0, None)]
+
+
 def test_personal_data_is_counted_by_kind(documents, tmp_path):
     """The addresses and numbers are made up for the test."""
     texts = ["a@example.org and b@example.org at 10.0.0.1", "+1 555 010 9999, card 4111 1111 1111 1111", None]
