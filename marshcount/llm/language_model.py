@@ -18,7 +18,7 @@ columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -77,6 +77,17 @@ def _grams(texts: pa.Array, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes first, then all second bytes and so on: small or sorted ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: Iterable[bytes], dtype: type) -> np.ndarray:
+    """The values of several packed parts in a row."""
+    planes = [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in parts]
+    return np.concatenate([*planes, np.zeros((0, 8), np.uint8)]).view(dtype).ravel()
+
+
 def _send(order: int, partitions: int):
     """Distinct n-grams of each block with their uses, one row per counting partition."""
 
@@ -92,8 +103,8 @@ def _send(order: int, partitions: int):
                 columns = [
                     pa.array(np.full(len(full), batch.column(0)[i].as_py())),
                     pa.array(full.astype(np.int32)),
-                    pa.array([keys[cuts[p] : cuts[p + 1]].tobytes() for p in full], pa.binary()),
-                    pa.array([uses[cuts[p] : cuts[p + 1]].tobytes() for p in full], pa.binary()),
+                    pa.array([_packed(keys[cuts[p] : cuts[p + 1]]) for p in full], pa.binary()),
+                    pa.array([_packed(uses[cuts[p] : cuts[p + 1]]) for p in full], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["block", "part", "grams", "uses"])
 
@@ -102,12 +113,12 @@ def _send(order: int, partitions: int):
 
 def _total(pdf: pd.DataFrame) -> pd.DataFrame:
     """Adds up one partition's counts and answers every block in the order it asked."""
-    grams = np.frombuffer(b"".join(pdf["grams"]), np.uint64)
-    uses = np.frombuffer(b"".join(pdf["uses"]), np.int64)
+    grams = _unpacked(pdf["grams"], np.uint64)
+    uses = _unpacked(pdf["uses"], np.int64)
     keys, at = np.unique(grams, return_inverse=True)
     totals = np.bincount(at, uses, len(keys)).astype(np.int64)[at]
     ends = np.cumsum(pdf["grams"].map(len).to_numpy() // 8)
-    answers = [x.tobytes() for x in np.split(totals, ends[:-1])]
+    answers = [_packed(x) for x in np.split(totals, ends[:-1])]
     return pd.DataFrame({"block": pdf["block"], "part": pdf["part"], "totals": answers})
 
 
@@ -123,12 +134,14 @@ def _score(order: int, corpus_words: int):
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = (block[name].combine_chunks().flatten() for name in ("doc_ids", "texts"))
-        answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
-        orders, parts = answers["n"].to_numpy(), answers["totals"]
+        orders, parts = np.zeros(0, np.int32), []
+        if answers.num_rows:
+            answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
+            orders, parts = answers["n"].to_numpy(), answers["totals"]
         counts = []
         for n, (grams, row) in enumerate(_grams(texts, order), start=1):
             keys, at, own = _own_counts(grams, row)
-            totals = np.frombuffer(b"".join(parts[int(i)].as_py() for i in np.flatnonzero(orders == n)), np.int64)
+            totals = _unpacked((parts[int(i)].as_py() for i in np.flatnonzero(orders == n)), np.int64)
             totals = np.concatenate([np.zeros(len(keys) - len(totals), np.int64), totals])  # hash 0: no such n-gram
             counts.append(np.where(grams > 0, totals[at] - own, 0))
         size = np.bincount(row, minlength=len(ids))
@@ -139,7 +152,7 @@ def _score(order: int, corpus_words: int):
             seen = (counts[n] > 0) & (before > 0)
             ratio = np.log(np.maximum(counts[n], 1) / np.maximum(before, 1)) + (order - 1 - n) * np.log(BACKOFF)
             score = np.where(seen, ratio, score)
-        total = np.bincount(row, score, len(ids))
+        total = np.bincount(row, score, len(ids)).astype(float)
         mean = pa.array(total / np.maximum(size, 1), mask=size == 0)
         names = ["doc_id", "n_words", "log_score", "mean_log_score"]
         return pa.table([ids, pa.array(size), pa.array(total), mean], names=names)

@@ -182,7 +182,7 @@ def test_backoff_scores_match_counting(documents):
 
 
 def test_texts_without_words_have_no_score(documents):
-    got = backoff_scores(documents([None, "", " .,"])).collect()
+    got = language_model.backoff_scores(documents([None, "", " .,"])).collect()
     assert sorted((r.doc_id, r.n_words, r.mean_log_score) for r in got) == [(0, 0, None), (1, 0, None), (2, 0, None)]
 
 
