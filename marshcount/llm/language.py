@@ -15,6 +15,7 @@ language first in alphabetical order.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,7 +46,7 @@ def _code_points(texts: list[str]) -> np.ndarray:
 def _letters_only(text: str, codes: np.ndarray) -> np.ndarray:
     """Alphabet codes of a text: letters, with a single 0 for whatever lies between words."""
     points = _code_points([text])
-    found = codes[np.minimum(points, len(codes) - 1)]
+    found = codes[points]
     return found[(found > 0) | np.concatenate([[False], found[:-1] > 0])] if len(found) else found
 
 
@@ -53,10 +54,9 @@ def _alphabet(texts: list[str]) -> np.ndarray:
     """Code of every code point: frequent letters of the sample one each, other letters one together, the rest 0."""
     points, counts = np.unique(_code_points(texts), return_counts=True)
     letters = [(n, p) for p, n in zip(points.tolist(), counts.tolist(), strict=True) if chr(p).isalpha()]
-    codes = np.array([chr(p).isalpha() for p in range(0x3000)] + [True], np.uint8) * np.uint8(_OTHER)
+    codes = np.array([chr(p).isalpha() for p in range(sys.maxunicode + 1)], np.uint8) * np.uint8(_OTHER)
     for code, (_, p) in enumerate(sorted(letters, reverse=True)[: _LETTERS - 2], start=1):
-        if p < len(codes) - 1:
-            codes[p] = code
+        codes[p] = code
     return codes
 
 

@@ -133,6 +133,15 @@ def test_language_of_held_out_texts(documents):
     assert language.train(docs.where("false")).languages == []
 
 
+def test_only_letters_of_any_script_have_a_language(documents):
+    model = language.train(documents([_sentence("en", 1), "山水花鳥風月 " * 9, "😀🎉 ！？"], ["en", "zh", "xx"]))
+    assert model.languages == ["en", "zh"]
+    texts = ["😀🎉🐦", "！？。、「」", "１２３", "\U0010ffff", "花鳥風月山水"]
+    named = documents(texts).select(language.identify_language("text", model).alias("p")).collect()
+    assert [r.p.lang_pred for r in named] == ["und"] * 4 + ["zh"]
+    assert [r.p.score for r in named[:4]] == [0.0] * 4
+
+
 def test_phrase_counts_follow_the_text():
     steps = language.factor_automaton(np.array([1, 2, 1, 3], np.uint8))
     columns = np.array([[1, 3], [2, 1], [3, 0]], np.uint8)  # "1 2 3" is 12|3, "3 1" is 3|1
