@@ -3,11 +3,17 @@
 Patterns find e-mail addresses, IPv4 addresses, payment card and phone numbers.
 A person's number or address often returns in a form that no pattern accepts:
 without its plus sign, with other separators, or only the part before the @.
-The field labels such tokens.  Neighbouring tokens share a chain potential;
-tokens with the same characters, however far apart, share a skip potential;
-loopy belief propagation makes the labels of one document agree.  What the
-patterns found is given, and a document without any such find or without open
-tokens needs no inference.
+The field labels such tokens.  It sees every number and every address-like word
+(with a digit or sign in it, or equal to the name in an address of the same text) of every document.
+Neighbouring tokens share a chain potential; tokens with the same characters,
+however far apart, share a skip potential; loopy belief propagation makes the
+labels of one document agree.  What the patterns found is given.
+
+A token that no pattern accepts is taken as a lookalike unless something speaks for it: a
+link to a find, or words before it that mostly stand before finds of that kind.
+It never gets a kind that its characters rule out, such as a card number with a wrong
+check digit.  Where nothing speaks for any token of a text, all labels are none
+without inference.
 
 The unary and skip potentials are log odds counted on a bounded sample of texts
 that the patterns have labelled.
@@ -35,9 +41,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"\+?[0-9](?:[\x20().-]{0,2}[0-9])+|[A-Za-z0-9._%-]*[A-Za-z][A-Za-z0-9._%-]*")
+_TOKEN = re.compile(
+    r"(?<!\w)\+?[0-9](?:[\x20().-]{0,2}[0-9])+(?!\w)"
+    r"|(?<![\w.%+-])(?=[0-9._%+-]*[A-Za-z])[A-Za-z]*[0-9._%+-][A-Za-z0-9._%+-]*[A-Za-z0-9](?!\w)"
+)
+_WORD = re.compile(r"[^\W\d_]+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_LETTER = re.compile("[A-Za-z]")
+_LOOKALIKE = np.array([25, 0.5, 0.5, 0.5, 0.5])
+ORDINARY_TEXTS = 10
+Node = tuple[int, int, str | None, set[str]]
 
 
 def _luhn(digits: str) -> bool:
@@ -82,56 +96,98 @@ def _keys(token: str, kind: str | None = None) -> set[str]:
         return {token.partition("@")[0].lower()}
     if kind == "ip" or token.count(".") == 3 and not token.strip("0123456789."):
         return {token}
-    if len(digits) >= 9 and not re.search("[A-Za-z]", token):
+    if len(digits) >= 9 and not _LETTER.search(token):
         return {digits, digits[-9:]}
     return {token.strip(".-_%").lower()}
 
 
 def _shape(token: str) -> str:
     digits = len(_NOT_DIGIT.sub("", token))
-    letters = bool(re.search("[A-Za-z]", token))
-    return f"{'w' if letters else '#'}{min(digits, 20)}{'.' if '.' in token.strip('.') else ''}{'+' if token[:1] == '+' else ''}"
-
-
-def _nodes(text: str, base: list[Span]) -> list[tuple[int, int, str | None, set[str]]]:
-    """Given finds, and the open tokens that resemble one of them, in text order."""
-    given = [(start, end, kind, _keys(text[start:end], kind)) for start, kind, end in base]
-    wanted = {k for node in given for k in node[3] if len(k) >= 5}
-    taken = sorted((start, end) for start, _, end in base)
-    nodes, i = given, 0
-    open_nodes = []
-    for m in _TOKEN.finditer(text):
-        token = m[0].rstrip(".-_%")
-        if len(token) < 5 or not (any(c.isdigit() for c in token) or "." in token or "_" in token):
-            continue
-        end = m.start() + len(token)
-        while i < len(taken) and taken[i][1] <= m.start():
+    signs = "".join(sign for sign in "@." if sign in token.strip(".")) + ("+" if token[:1] == "+" else "")
+    return f"{'w' if _LETTER.search(token) else '#'}{min(digits, 20)}{signs}"
+
+
+def _possible(token: str) -> list[bool]:
+    """Whether the characters of a token allow each of ``KINDS``."""
+    digits = _NOT_DIGIT.sub("", token)
+    number = not _LETTER.search(token)
+    parts = token.split(".")
+    ip = number and len(parts) == 4 and all(p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
+    card = number and 12 <= len(digits) <= 19 and _luhn(digits)
+    return [_LOCAL_CHARS.issuperset(token), ip, card, number and 9 <= len(digits) <= 15]
+
+
+def _words_before(text: str, start: int) -> list[str]:
+    return _WORD.findall(text[max(0, start - 60) : start].lower())[-2:]
+
+
+def _open_tokens(text: str, base: list[Span], ordinary: frozenset[str] = frozenset()) -> list[Node]:
+    """Numbers and address-like words outside the finds, in text order."""
+    found = {(m.start(), m.end()) for m in _TOKEN.finditer(text)}
+    names = {text[start:end].partition("@")[0].lower() for start, kind, end in base if kind == "email"}
+    names = {name for name in names if name.isalpha() and len(name) > 2 and name not in ordinary}
+    if names:  # one or two letters are no name
+        found |= {(m.start(), m.end()) for m in _WORD.finditer(text) if m[0].lower() in names}
+    taken, i, reach, nodes = sorted((start, end) for start, _, end in base), 0, 0, []
+    for start, end in sorted(found):
+        while i < len(taken) and taken[i][0] < end:
+            reach = max(reach, taken[i][1])
             i += 1
-        if any(a < end and m.start() < b for a, b in taken[i : i + 4]):
-            continue
-        keys = _keys(token)
-        if keys & wanted:
-            open_nodes.append((m.start(), end, None, keys))
-    return sorted(nodes + open_nodes, key=lambda n: (n[0], n[2] or "")) if open_nodes else []
+        if start >= reach:
+            nodes.append((start, end, None, _keys(text[start:end])))
+    return nodes
 
 
 class SkipChainField:
     """Labels open tokens by loopy belief propagation; label 0 is none, then ``KINDS``."""
 
-    def __init__(self, shapes: dict[str, list[float]], same: float, near: float = 0.1, rounds: int = 8):
-        self.shapes, self.same, self.near, self.rounds = shapes, same, near, rounds
-
-    def label(self, text: str, nodes: list[tuple[int, int, str | None, set[str]]]) -> list[Span]:
+    def __init__(
+        self,
+        shapes: dict[str, np.ndarray],
+        before: dict[str, np.ndarray],
+        ordinary: frozenset[str],
+        same: float,
+        near: float = 0.1,
+        rounds: int = 8,
+    ):
+        self.shapes, self.before, self.ordinary = shapes, before, ordinary
+        self.same, self.near, self.rounds = same, near, rounds
+        self.unseen = np.log(_LOOKALIKE / _LOOKALIKE.sum())
+
+    def _unary(self, text: str, start: int, end: int) -> np.ndarray:
+        """Log odds of each label from a token's shape and the words before it."""
+        odds = self.shapes.get(_shape(text[start:end]), self.unseen).copy()
+        for word in _words_before(text, start):
+            if word in self.before:
+                odds += self.before[word]
+        odds[1:][~np.array(_possible(text[start:end]))] = -50.0
+        return odds
+
+    def find(self, text: str, base: list[Span]) -> list[Span]:
+        """What the field adds to the pattern finds of a text."""
+        tokens = _open_tokens(text, base, self.ordinary)
+        given = [(start, end, kind, _keys(text[start:end], kind)) for start, kind, end in base]
+        known = set().union(*(node[3] for node in given))
+        odds = {start: self._unary(text, start, end) for start, end, _, _ in tokens}
+        # messages from tokens that lean to none lean there too, and a neighbour adds ``near`` at most
+        if not any(node[3] & known or odds[node[0]][1:].max() + 2 * self.near >= odds[node[0]][0] for node in tokens):
+            return []
+        return self._label(sorted(given + tokens, key=lambda n: (n[0], n[2] or "")), odds)
+
+    def _label(self, nodes: list[Node], odds: dict[int, np.ndarray]) -> list[Span]:
+        if len(nodes) == 1:
+            best = int(odds[nodes[0][0]].argmax())
+            return [(nodes[0][0], KINDS[best - 1], nodes[0][1])] if best else []
         size = len(KINDS) + 1
         unary = np.zeros((len(nodes), size))
         last: dict[str, int] = {}
         edges: dict[tuple[int, int], float] = defaultdict(float)
-        for i, (start, end, kind, keys) in enumerate(nodes):
+        for i, (start, _, kind, keys) in enumerate(nodes):
             if kind:
                 unary[i] = -50.0
                 unary[i, KINDS.index(kind) + 1] = 0.0
             else:
-                unary[i] = self.shapes.get(_shape(text[start:end]), [0.0] * size)
+                unary[i] = odds[start]
             if i:
                 edges[i - 1, i] += self.near
             for key in keys:
@@ -159,38 +215,47 @@ class SkipChainField:
 def train(docs: DataFrame, text_col: str = "text", rows: int = 2000, seed: int = 23) -> SkipChainField:
     """Counts the potentials on at most ``rows`` texts that hold a digit, chosen by hash.
 
-    A token shape's unary potential is the log odds of each label among tokens
-    of that shape; the skip potential is the log odds that two tokens with a
-    common key carry the same label.
+    A token's unary potential is the log odds of each label among tokens of its
+    shape, limited because patterns never label some forms, plus the log odds that the words before it
+    stand before a find and not before another token.  The skip potential is the log
+    odds that two tokens with a common key carry the same label.  Words of ``ORDINARY_TEXTS``
+    texts are ordinary ones, also where an address has them as its name.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9]"))
-    sample = texts.orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(rows)
+    sample = texts.orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(rows).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            seen: dict[tuple[str, int], int] = defaultdict(int)
+            seen: dict[tuple[str, str, int], int] = defaultdict(int)
             for text in pdf["text"]:
                 base = pattern_spans(text)
                 by_key: dict[str, str] = {}
                 for start, kind, end in base:
-                    seen[_shape(text[start:end].partition("@")[0]), KINDS.index(kind) + 1] += 1
                     for key in _keys(text[start:end], kind):
                         if key in by_key:
-                            seen["same", int(by_key[key] == kind)] += 1
+                            seen["same", "", int(by_key[key] == kind)] += 1
                         by_key[key] = kind
-                starts = {start for start, _, _ in base}
-                for m in _TOKEN.finditer(text):
-                    if m.start() not in starts and any(c.isdigit() for c in m[0]):
-                        seen[_shape(m[0]), 0] += 1
-            yield pd.DataFrame([(s, k, n) for (s, k), n in seen.items()], columns=["shape", "label", "n"])
-
-    counts = sample.mapInPandas(count, "shape string, label int, n long").groupBy("shape", "label").agg(F.sum("n").alias("n"))
-    table: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(KINDS) + 1))
+                labelled = [(start, end, KINDS.index(kind) + 1) for start, kind, end in base]
+                for start, end, label in labelled + [(start, end, 0) for start, end, _, _ in _open_tokens(text, base)]:
+                    seen["shape", _shape(text[start:end]), label] += 1
+                    for word in _words_before(text, start):
+                        seen["before", word, label] += 1
+                for word in set(_WORD.findall(text.lower())):
+                    seen["texts", word, 0] += 1
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["what", "value", "label", "n"])
+
+    counts = sample.mapInPandas(count, "what string, value string, label int, n long")
+    counts = counts.groupBy("what", "value", "label").agg(F.sum("n").alias("n")).where(f"what != 'texts' or n >= {ORDINARY_TEXTS}")
+    tables: dict[str, dict[str, np.ndarray]] = defaultdict(lambda: defaultdict(lambda: np.zeros(len(KINDS) + 1)))
     for r in counts.collect():
-        table[r["shape"]][r["label"]] += r["n"]
-    same = table.pop("same", np.zeros(2))
-    shapes = {shape: np.log((n + 0.5) / (n.sum() + 2.5)).tolist() for shape, n in table.items()}
-    return SkipChainField(shapes, float(np.log((same[1] + 50) / (same[0] + 0.5))))
+        tables[r["what"]][r["value"]][r["label"]] += r["n"]
+    same = tables["same"][""]
+    shapes = {}
+    for shape, n in tables["shape"].items():
+        odds = np.log((n + _LOOKALIKE) / (n + _LOOKALIKE).sum())
+        shapes[shape] = np.maximum(odds, np.log(_LOOKALIKE / _LOOKALIKE.sum()).min())
+    before = {word: np.maximum(np.log((n + 1) / (n[0] + 1)), 0) for word, n in tables["before"].items() if n[1:].max() > n[0]}
+    return SkipChainField(shapes, before, frozenset(tables["texts"]), float(np.log((same[1] + 50) / (same[0] + 0.5))))
 
 
 def _listed(spans: list[Span]) -> str:
@@ -206,8 +271,7 @@ def find_personal_data(text: str | Column, field: SkipChainField) -> Column:
         found = []
         for text in texts:
             base = pattern_spans(text) if text else []
-            nodes = _nodes(text, base) if base else []
-            more = field.label(text, nodes) if nodes else []
+            more = field.find(text, base) if text else []
             listed = _listed(base)
             found.append((listed, _listed(base + more) if more else listed))
         return pd.DataFrame(found, columns=["base", "spans"])

@@ -115,6 +115,17 @@ def test_patterns_and_field_find_personal_data(documents):
     assert not any(spans[i] for i in range(1, 6))
 
 
+def test_the_field_reads_every_document(documents):
+    # all names, numbers and addresses here are made up for the test
+    known = [f"please call +1 555 {i:03} 9{i:03} or pay for order {i:03}5550{i:03}" for i in range(100)]
+    asked = ["please call 555 010 4321 now", "the order 5550104321 now", "mary-ann and ann wrote from mary-ann@mail.example", "pay 4111 1111 1111 1112"]
+    docs = documents(known + asked)
+    field = personal_data.train(docs)
+    found = docs.where("doc_id >= 100").select("doc_id", personal_data.find_personal_data("text", field).alias("p")).collect()
+    spans = {r.doc_id - 100: r.p.spans for r in found}
+    assert spans == {0: "phone:12:24", 1: "", 2: "email:0:8,email:28:49", 3: ""}
+
+
 WORDS = {"en": "the of and that which with from have", "de": "der und nicht ein schon wird auch sich", "fr": "les des une dans pour avec sont était"}
 
 
