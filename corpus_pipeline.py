@@ -15,9 +15,12 @@ from marshcount.llm.exact_dedup import exact_duplicates
 from marshcount.llm.mixing import mix_sources
 from marshcount.llm.near_duplicates import near_duplicate_groups
 from marshcount.llm.packing import pack_documents
+from marshcount.llm.staging import staged
 from marshcount.llm.toxicity import toxicity_score
 from marshcount.plans.workspace import stage_table
 
+ROW = "document_row"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -25,16 +28,29 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(toxicity_score("text", weights) < Q.TOXIC_FROM)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a row number, written so that every pass over them sees the same one.
+
+    Ids can be NULL or repeated, so they don't tell rows apart.
+    """
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of equal texts, the one with the largest id."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
+    kept = exact_duplicates(keyed).where("kept").select(F.col(f"doc_id.{ROW}").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
