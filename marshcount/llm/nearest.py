@@ -8,8 +8,8 @@ and reranks the best by exact inner product.
 Pivots are a bounded sample of the vectors; every vector is indexed.  Long
 inverted files are split into blocks, so a dense region is spread over tasks.
 
-Odd input: vectors that are NULL, zero, of another length than the pivots, or
-that hold NULL or non-finite components take no part.  Equal scores are ordered by id, so
+Odd input: vectors that are NULL, zero, of another length than most (the shorter
+of equally frequent lengths), or that hold NULL or non-finite components take no part.  Equal scores are ordered by id, so
 copies of one vector are found smallest id first.  A query that finds fewer
 than ``k`` rows this way is compared with all rows.
 """
@@ -116,19 +116,18 @@ def nearest_neighbours(
     rows = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     ).where(usable_vector(F.col("vector")))
-    draw = F.xxhash64("vec_id", F.lit(cfg.seed))
-    drawn = rows.orderBy(draw).limit(min(cfg.pivots, 256)).select("vector").collect()
-    sample = [np.array(r.vector, float) for r in drawn]
+    width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     found_schema = "query_id long, vec_id long, score double"
-    if not sample:
+    if width is None:
         return rows.select(
             F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         ).where("false")
-    width = len(sample[0])
-    pivots = np.unique(_unit(np.stack([v for v in sample if len(v) == width])), axis=0)
+    rows = rows.where(F.size("vector") == width["width"])
+    draw = F.xxhash64("vec_id", F.lit(cfg.seed))
+    drawn = rows.orderBy(draw).limit(min(cfg.pivots, 256)).select("vector").collect()
+    pivots = np.unique(_unit(np.array([r.vector for r in drawn], float)), axis=0)
     compared = min(cfg.compared, len(pivots))
-    indexed = rows.where(F.size("vector") == width).withColumn("pivots", _pivot_order(pivots)("vector"))
-    indexed = staged(indexed, "permutation_index")
+    indexed = staged(rows.withColumn("pivots", _pivot_order(pivots)("vector")), "permutation_index")
 
     nearest = F.transform(
         F.sequence(F.lit(1), F.lit(min(cfg.posted, len(pivots)))),

@@ -97,6 +97,16 @@ def test_nearest_neighbours_recall_order_and_odd_vectors(spark):
     assert nearest.nearest_neighbours(table.where("vec_id >= 9000"), F.col("vec_id") > 0).count() == 0
 
 
+def test_the_most_frequent_vector_length_is_indexed(spark):
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(40)]
+    ids = spark.range(40, 400).orderBy(F.xxhash64("id", F.lit(nearest.PermutationIndexConfig().seed))).limit(3).collect()
+    table = spark.createDataFrame(rows + [(r.id, [1.0, 2.0]) for r in ids], "vec_id long, embedding array<double>")
+    first = table.orderBy(F.xxhash64("vec_id", F.lit(nearest.PermutationIndexConfig().seed))).first()
+    assert len(first.embedding) == 2  # a stray vector is drawn first
+    got = nearest.nearest_neighbours(table, F.lit(True), k=5).toPandas()
+    assert set(got["query_id"]) == set(range(40)) and len(got) == 200 and got["vec_id"].max() < 40
+
+
 def test_patterns_and_field_find_personal_data(documents):
     # all names, numbers and addresses here are made up for the test
     text = (
