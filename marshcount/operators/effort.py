@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from marshcount.config import MIN_CHECKLISTS, RECENT_AFTER_YEAR
 from marshcount.operators.observations import distinct_count
 from marshcount.operators.ordering import with_position
+from marshcount.plans.workspace import cut_lineage
+from marshcount.sources.taxonomy import broadcast_if_small
 
 
 def keep_complete(obs: DataFrame) -> DataFrame:
@@ -75,8 +77,12 @@ def site_checklists(rows: DataFrame) -> DataFrame:
 
 
 def with_site_checklists(rows: DataFrame) -> DataFrame:
-    """Every row with ``lists``, its site's checklist count."""
-    return rows.join(site_checklists(rows), "wetland_buffer_id", "left")
+    """Every row with ``lists``, its site's checklist count.
+
+    The counts are broadcast if few, so a site with a large share of all rows stays spread over tasks.
+    """
+    counts = broadcast_if_small(cut_lineage(site_checklists(rows)))
+    return rows.join(counts, "wetland_buffer_id", "left")
 
 
 def species_frequency(site_obs: DataFrame, after_year: int = RECENT_AFTER_YEAR) -> DataFrame:

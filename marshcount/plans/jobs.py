@@ -9,14 +9,17 @@ and a rerun overwrites the earlier output instead of appending to it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marshcount.config import ReportConfig, guild_names
 from marshcount.functions.projection import reproject_layer
 from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
+from marshcount.operators import records as V
 from marshcount.operators import report as R
 from marshcount.operators.observations import (
     CLEAN_COLUMNS,
@@ -33,11 +36,12 @@ from marshcount.operators.tagging import (
     keep_in_sites,
     site_observations,
 )
-from marshcount.plans.workspace import cut_lineage, write_table
-from marshcount.sources.export import normalized_export
+from marshcount.plans.workspace import cut_lineage, stage_table, write_table
+from marshcount.sources.export import normalized_export, scan_observations
 from marshcount.sources.layers import layer_geometry, split_layer
 from marshcount.sources.sinks import read_report_csv, report_order, snapshot_observations, write_report_csv
-from marshcount.sources.taxonomy import broadcast_if_small, with_taxonomy
+from marshcount.sources.shapefile import read_polygon_layer
+from marshcount.sources.taxonomy import broadcast_if_small, scan_taxonomy, with_taxonomy
 
 DEFAULT = ReportConfig()
 
@@ -185,13 +189,20 @@ def write_report(report: DataFrame, path: str, cfg: ReportConfig = DEFAULT) -> D
 
 @dataclass(frozen=True)
 class ExportRun:
-    """Outputs of :func:`export_to_report`, each read back from its written copy."""
+    """Outputs of :func:`export_to_report`, each read back from its written copy.
+
+    ``numbered_report`` is the report with ``file_row``, each row's place in the CSV.
+    """
 
     clean: DataFrame
     site_observations: DataFrame
-    report: DataFrame
+    numbered_report: DataFrame
     report_csv: str
 
+    @property
+    def report(self) -> DataFrame:
+        return self.numbered_report.drop("file_row")
+
 
 def export_to_report(
     raw: DataFrame,
@@ -224,7 +235,64 @@ def export_to_report(
     clean = snapshot.select(*CLEAN_COLUMNS)
     in_sites = explode_wetlands(keep_in_sites(snapshot)).select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")
     tagged = write_table(in_sites, f"{out_dir}/site_observations")
-    report = write_table(site_report(tagged, taxa, buffers, cfg), f"{out_dir}/report_table")
+    presented = R.in_report_order(site_report(tagged, taxa, buffers, cfg), buffers, report_metric_order(cfg))
+    report = write_table(presented, f"{out_dir}/report_table")
     csv_path = f"{out_dir}/report_csv"
-    write_report_csv(report, csv_path, single_file=True, order=report_order(report_metric_order(cfg)))
-    return ExportRun(clean=clean, site_observations=tagged, report=report, report_csv=csv_path)
+    write_report_csv(report, csv_path, order=["file_row"], omit=("file_row",))
+    return ExportRun(clean=clean, site_observations=tagged, numbered_report=report, report_csv=csv_path)
+
+
+def _blank_text_as_null(layer: DataFrame) -> DataFrame:
+    """Text attributes without their trailing spaces, NULL where nothing is left: attribute files can't tell these apart."""
+    text = [f.name for f in layer.schema.fields if isinstance(f.dataType, StringType) and f.name != "crs"]
+    return layer.withColumns({c: F.nullif(F.rtrim(c), F.lit("")) for c in text})
+
+
+def files_to_report(
+    spark: SparkSession,
+    export: str | list[str],
+    taxonomy: str,
+    wetlands: str,
+    buffers: str,
+    out_dir: str,
+    cfg: ReportConfig = DEFAULT,
+) -> ExportRun:
+    """The whole analysis from its input files: :func:`export_to_report` on what the files hold.
+
+    ``export`` is tab-separated text, ``taxonomy`` a CSV, and the layers are shapefiles (or
+    folders of them, read in file-name order).  "First" follows the order of rows and features in
+    the files.  A missing column of the export or taxonomy fails before any work.
+    """
+    return export_to_report(
+        scan_observations(spark, export),
+        _blank_text_as_null(read_polygon_layer(spark, wetlands)),
+        _blank_text_as_null(read_polygon_layer(spark, buffers)),
+        scan_taxonomy(spark, taxonomy),
+        out_dir,
+        cfg,
+    )
+
+
+@dataclass(frozen=True)
+class MergedRecords:
+    """Outputs of :func:`merge_deliveries`, each read back from its written copy."""
+
+    current: DataFrame
+    superseded: DataFrame
+
+
+def merge_deliveries(deliveries: list[DataFrame], out_dir: str) -> MergedRecords:
+    """Export deliveries merged so that each record appears once, in its latest version.
+
+    Writes the current records, which :func:`clean_from_export` takes like any export, and the
+    versions they replace.  ``deliveries`` may start with the current records of an earlier merge,
+    kept under another folder; merging them alone changes nothing.
+    """
+    versions = [V.record_versions(raw).withColumn(V.DELIVERY, F.lit(i)) for i, raw in enumerate(deliveries)]
+    numbered = reduce(DataFrame.unionByName, versions).withColumn(V.ROW, F.monotonically_increasing_id())
+    rows = stage_table(numbered, "record_versions")
+    repeated = cut_lineage(V.repeated_records(rows))
+    return MergedRecords(
+        current=write_table(V.current_versions(rows, repeated), f"{out_dir}/current_records"),
+        superseded=write_table(V.superseded_versions(rows, repeated), f"{out_dir}/superseded_records"),
+    )

@@ -26,6 +26,7 @@ from marshcount.operators import report as R
 from marshcount.operators.spatial import as_points, spatial_join_within
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
+from marshcount.operators.trends import list_length_trend as _list_length_trend
 from marshcount.plans import jobs as J
 from marshcount.plans.workspace import scratch_path, stage_table
 from marshcount.sources.export import normalized_export as _normalized_export
@@ -492,6 +493,11 @@ def export_to_report(spark: SparkSession, root: str) -> DataFrame:
     return run.report
 
 
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each record of the export once, in its latest version."""
+    return J.merge_deliveries([_read(spark, root, "sightings")], scratch_path(spark, "merged_records")).current
+
+
 # ---- comparisons ---------------------------------------------------------------------
 
 
@@ -518,6 +524,11 @@ def effort_corrected_richness(spark: SparkSession, root: str) -> DataFrame:
     return C.effort_corrected_richness(rows, selected, _read(spark, root, "bird_taxa"))
 
 
+def list_length_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly reporting rate of each focal species, corrected for the length of the checklists."""
+    return _list_length_trend(_site_obs(spark, root), CFG.focal_species)
+
+
 def area_scaling(spark: SparkSession, root: str) -> DataFrame:
     """How bird counts and richness grow with wetland area, per guild."""
     return C.area_scaling(_report(spark, root), CFG.guilds)

@@ -228,3 +228,50 @@ def test_snapshot_round_trip_keeps_rows_schema_and_unknown_years(spark, scratch)
     again = snapshot_observations(clean, path)
     assert again.schema == clean.schema
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
+
+
+LISTS = [(1, "a", "Gadwall"), (1, "a", "Garganey"), (1, "b", "Gadwall"), (1, None, "Gadwall"), (2, "a", "Gadwall"), (2, "a", "Gadwall")]
+
+
+def test_rows_carry_the_checklists_of_their_site_and_of_the_table(spark):
+    """Site 1 has lists a, b and the one without a key; site 2 has a, which the table counts once."""
+    from marshcount.operators.effort import with_site_checklists, with_total_checklists
+
+    rows = spark.createDataFrame(LISTS, "wetland_buffer_id long, group_id string, common_name string")
+    by_site = with_site_checklists(rows)
+    assert sorted((r.wetland_buffer_id, r.lists) for r in by_site.collect()) == [(1, 3)] * 4 + [(2, 1)] * 2
+    assert [r.lists for r in with_total_checklists(rows).collect()] == [3] * 6
+
+
+def test_guild_table_leaves_sites_without_a_guild_unlabelled(spark):
+    from marshcount.operators.report import drop_unlabelled, guild_table
+
+    buffers = layer(spark, [(1, 0, rectangle(0, 0, 1, 1)), (2, 1, rectangle(0, 0, 1, 1))])
+    richness = spark.createDataFrame([(1, "total", 3), (1, "ducks", 2)], "wetland_buffer_id long, metric string, richness long")
+    abundance = spark.createDataFrame([(1, "total", 9.0), (2, "total", 5.0)], "wetland_buffer_id long, metric string, count double")
+    table = guild_table(buffers, richness, abundance)
+    assert table.count() == 10  # two sites, five guilds
+    assert sorted(map(tuple, drop_unlabelled(table).collect())) == [(1, "ducks", 2.0, None), (1, "total", 3.0, 9.0)]
+
+
+def test_chart_points_have_logs_only_of_positive_values(spark):
+    from marshcount.operators.report import area_abundance_points
+
+    rows = [(1, "total", 100.0, 1000.0), (2, "ducks", 10.0, 0.0), (3, "total", 5.0, None), (4, "total", None, 5.0), (5, "Gadwall", 1.0, 1.0)]
+    report = spark.createDataFrame(rows, "wetland_buffer_id long, metric string, area double, count double")
+    got = sorted(map(tuple, area_abundance_points(report).collect()))
+    assert got == [(1, "total", 100.0, 1000.0, 2.0, 3.0), (2, "ducks", 10.0, 0.0, 1.0, None)]
+
+
+def test_frequency_and_mean_count_of_every_name(spark):
+    schema = "wetland_buffer_id long, group_id string, common_name string, src_order long, observation_count string, all_species_reported int, year int"
+    rows = [
+        (1, "a", "Crow", 1, "4", 1, 2020), (1, "a", "Crow", 2, "90", 1, 2020), (1, "b", "Crow", 3, "7", 1, 2020),
+        (1, "c", "Gadwall", 4, "X", 1, 2020), (1, "d", "Crow", 5, "99", 0, 2020), (1, "e", "Crow", 6, "99", 1, 2014),
+    ]
+    obs = spark.createDataFrame(rows, schema)
+    freq = {r.common_name: r.freq for r in M.site_name_frequency(obs).collect()}
+    assert freq == {"Crow": 2 / 3, "Gadwall": 1 / 3}
+    # first counts 4 and 7: the mean 5.5 rounds to the even 6
+    mean = M.site_name_abundance(M.first_numeric_record(obs)).collect()
+    assert [(r.common_name, r["count"]) for r in mean] == [("Crow", 6.0)]

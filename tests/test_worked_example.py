@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from marshcount.config import ReportConfig
 from marshcount.operators import effort as E
 from marshcount.plans import jobs as J
-from tests.builders import export_rows, layer, rectangle, taxonomy
+from tests.builders import DEFAULTS, GEOGRAPHIC, export_rows, layer, rectangle, taxonomy
+from tests.test_shapefile import write_layer
 
 ROWS = [
     # src, event, group, lon, date, name, category, count, complete, reviewed, approved, exotic
@@ -184,3 +185,43 @@ def test_export_job_tags_rows_like_the_two_step_path(inputs, spark, scratch, mat
     two_step = J.tag_sites(J.clean_from_export(raw, cfg), wetlands, buffers, cfg)
     assert run.site_observations.columns == two_step.columns
     assert rows(run.site_observations) == rows(two_step)
+
+
+def test_the_report_file_comes_from_input_files_in_layer_order(spark, tmp_path):
+    """The same survey as files: unquoted text with columns in another order, a CSV and two shapefiles."""
+    header = [*reversed(DEFAULTS), "trip_comments"]
+    lines = [{**DEFAULTS, **dict(zip(KEYS, r)), "trip_comments": 'heard "two'} for r in ROWS]
+    text = ["\t".join(c.upper().replace("_", " ") for c in header), *("\t".join(line[c] for c in header) for line in lines)]
+    (tmp_path / "export.txt").write_text("\n".join(text) + "\n")
+    (tmp_path / "taxa.csv").write_text(
+        "eBird English Name 2022,Order,Migratory Status Within India,Onepercent Estimates\n"
+        "Gadwall,Anseriformes,NA,NA\nGarganey,Anseriformes,NA,1000\nWood Sandpiper,Charadriiformes,NA,NA\n"
+        "Little Grebe,Podicipediformes,Resident,NA\nRock Pigeon,Columbiformes,Resident,NA\n"
+    )
+
+    def write(name, boxes, names):
+        shapes = [[[(p["x"], p["y"]) for p in ring] for ring in rectangle(*box)] for box in boxes]
+        fields = [("OBJECTID", "N", 10, 0), ("WETNAME", "C", 20, 0)]
+        return write_layer(tmp_path, name, shapes, fields, list(zip((2, 1, 3), names)), prj=GEOGRAPHIC)
+
+    wetlands = write("wetlands", [(2, 0, 4, 2), (0, 0, 2, 2), (10, 0, 12, 2)], ("a", "b", "c"))
+    buffers = write("buffers", [(1, -1, 5, 3), (-1, -1, 3, 3), (9, -1, 13, 3)], ("East, pond", None, "c"))
+    files = [str(tmp_path / "export.txt"), str(tmp_path / "taxa.csv"), wetlands, buffers]
+    run = J.files_to_report(spark, *files, str(tmp_path / "out"), CFG)
+
+    (part,) = (tmp_path / "out" / "report_csv").glob("part-*.csv")
+    assert part.read_text().splitlines() == [
+        "wetland_buffer_id,richness,metric,count,n,wetname",
+        '2,1.0,total,10.0,1,"East, pond"',
+        "1,4.0,total,6.0,3,NA",
+        "1,1.0,shorebirds,NA,3,NA",
+        '2,1.0,ducks,10.0,1,"East, pond"',
+        "1,1.0,ducks,4.0,3,NA",
+        "1,1.0,rallids,NA,3,NA",
+        '2,1.0,Gadwall,5.0,1,"East, pond"',
+        "1,0.6666666666666666,Gadwall,2.0,3,NA",
+        '2,NA,Wood Sandpiper,NA,1,"East, pond"',
+        "1,0.3333333333333333,Wood Sandpiper,NA,3,NA",
+    ]
+    rows = run.numbered_report.orderBy("file_row").collect()
+    assert [(r.file_row, r.metric) for r in rows[:3]] == [(1, "total"), (2, "total"), (3, "shorebirds")]
