@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marshcount.llm import language, language_model, mixing, nearest, packing, personal_data, toxicity
+from marshcount.llm import language, language_model, mixing, nearest, packing, personal_data, toxicity, whitening
 from marshcount.llm.exact_dedup import exact_duplicates
+from marshcount.llm.mixture_packing import pack_to_mixture
 from marshcount.llm.near_duplicates import near_duplicate_groups
 from marshcount.llm.repeated_text import remove_repeated_text
+from marshcount.llm.spelling import spelling_forms
 
 TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,9 +32,9 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +113,27 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's stupid-backoff score under the n-gram counts of all others."""
     return language_model.backoff_scores(_read(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's whitened coordinates along the eight components that vary most, one row for each."""
+    vectors = _read(spark, root, "embeddings")
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    rows = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1)
+    columns = [F.col("id"), F.col("at") + 1, F.lit(model.count), F.col("deviation"), F.col("whitened"), explained, F.lit(model.identity_error)]
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return rows.select(*[c.cast(t).alias(n) for c, n, t in zip(columns, names, types, strict=True)])
+
+
+def mixture_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document in sequences that mirror the corpus' mix of sources."""
+    return pack_to_mixture(_read(spark, root, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Each word of the corpus with the much more frequent word that it probably misspells."""
+    return spelling_forms(_read(spark, root, "documents")).select("word", "form", "root", "n", "n_near", "form_n")
