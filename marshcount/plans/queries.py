@@ -28,6 +28,7 @@ from marshcount.operators.tagging import buffer_first_match as _buffer_first_mat
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
 from marshcount.operators.trends import list_length_trend as _list_length_trend
 from marshcount.plans import jobs as J
+from marshcount.plans.refresh import ReportStore, report_changes
 from marshcount.plans.workspace import scratch_path, stage_table
 from marshcount.sources.export import normalized_export as _normalized_export
 from marshcount.sources.layers import layer_crs, layer_geometry, split_layer
@@ -498,6 +499,16 @@ def current_records(spark: SparkSession, root: str) -> DataFrame:
     return J.merge_deliveries([_read(spark, root, "sightings")], scratch_path(spark, "merged_records")).current
 
 
+def report_refresh(spark: SparkSession, root: str, saved_until: str = "2023-05-31") -> DataFrame:
+    """What the records edited after ``saved_until`` change in the site report of all earlier ones."""
+    sightings = _read(spark, root, "sightings")
+    newer = F.coalesce(parse_date(F.col("last_edited_date")) > F.lit(saved_until).cast("date"), F.lit(False))
+    store = ReportStore(scratch_path(spark, "report_store"), *_layers(spark, root), _read(spark, root, "bird_taxa"))
+    before = stage_table(store.start(sightings.where(~newer)), "saved_report")
+    store.apply(sightings.where(newer), 1)
+    return report_changes(before, store.saved_report())
+
+
 # ---- comparisons ---------------------------------------------------------------------
 
 
