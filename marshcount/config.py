@@ -76,6 +76,9 @@ FOCAL_SPECIES: tuple[str, ...] = (
 # Distance that defines a wetland's surroundings, in metres.
 BUFFER_METERS = 500.0
 
+# Polygons this much farther from a point than the nearest one count as equally near, in metres.
+NEAREST_TIE_METERS = 0.001
+
 # Grid cell edge for the spatial index, in layer units (degrees and metres).
 CELL_DEGREES = 0.05
 CELL_METERS = 5000.0

@@ -86,3 +86,9 @@ def within_distance(edges: Column, px: Column, py: Column, distance: float) -> C
     """Point inside, on, or at most ``distance`` from the polygon boundary."""
     limit = F.lit(float(distance) ** 2)
     return covers(edges, px, py) | F.exists(edges, lambda e: segment_distance_sq(e, px, py) <= limit)
+
+
+def polygon_distance(edges: Column, px: Column, py: Column) -> Column:
+    """Planar distance from the point to the polygon; 0 inside and on the boundary."""
+    nearest = F.array_min(F.transform(edges, lambda e: segment_distance_sq(e, px, py)))
+    return F.when(covers(edges, px, py), F.lit(0.0)).otherwise(F.sqrt(nearest))

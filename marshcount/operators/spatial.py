@@ -19,11 +19,13 @@ splits a hot cell.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marshcount.config import BROADCAST_MAX_INDEX_BYTES, BUFFER_METERS, CELL_DEGREES, CELL_METERS
-from marshcount.functions.geometry import covers, polygon_edges, within_distance
+from marshcount.config import BROADCAST_MAX_INDEX_BYTES, BUFFER_METERS, CELL_DEGREES, CELL_METERS, NEAREST_TIE_METERS
+from marshcount.functions.geometry import covers, polygon_distance, polygon_edges, within_distance
 from marshcount.functions.projection import with_projected_point
 from marshcount.plans.workspace import cut_lineage
 
@@ -125,6 +127,7 @@ def match_points(
     distance: float = 0.0,
     how: str = "left",
     broadcast_bytes: int = BROADCAST_MAX_INDEX_BYTES,
+    measure: str | None = None,
 ) -> DataFrame:
     """Joins points with the indexed polygons that cover them.
 
@@ -132,7 +135,8 @@ def match_points(
     boundary, or, with ``distance`` > 0, when it is at most that far from the
     boundary.  ``how="left"`` keeps unmatched points with NULL polygon
     columns; points with NULL coordinates match nothing.  The index must be
-    built with the same ``cell`` and with ``pad = distance``.
+    built with the same ``cell`` and with ``pad = distance``.  ``measure`` names a column for
+    the distance to the polygon, right up to ``distance``.
     """
     size = float(cell)
     px, py = F.col(x), F.col(y)
@@ -153,6 +157,8 @@ def match_points(
         & test
     )
     joined = keyed.join(ix, cond, how)
+    if measure:
+        joined = joined.withColumn(measure, polygon_distance(F.col("edges"), px, py))
     return joined.drop("_cx", "_cy", "_icx", "_icy", "min_x", "max_x", "min_y", "max_y", "edges")
 
 
@@ -209,3 +215,33 @@ def spatial_join_within(
     projected = with_projected_point(points, lon, lat, F.lit(crs))
     index = polygon_index(layer, cell, pad=meters)
     return match_points(projected, index, cell, x="easting", y="northing", distance=meters, how="inner")
+
+
+def nearest_polygon(
+    points: DataFrame,
+    layer: DataFrame,
+    key: str = "group_id",
+    ring: float = 4 * BUFFER_METERS,
+    tie: float = NEAREST_TIE_METERS,
+) -> DataFrame:
+    """The nearest polygon of each point, however far: ``key, objectid, distance``.
+
+    ``points`` has one row per ``key`` with ``easting`` and ``northing`` in the layer's metres.  The search widens
+    ring by ring: each pass looks four times as far, for the points still without a polygon, on a grid
+    that grows with it.  Polygons at most ``tie`` farther than the nearest count as equally near; the first in layer order
+    is taken.  Points without usable coordinates have no row.
+    """
+    waiting = cut_lineage(points.where("abs(easting) < 1e9 and abs(northing) < 1e9").select(key, "easting", "northing"))
+    shapes = cut_lineage(layer.where(F.size(polygon_edges(F.col("rings"))) > 0).select("objectid", "feature_order", "rings"))
+    found = []
+    while not found or not (waiting.isEmpty() or shapes.isEmpty()):
+        index = polygon_index(shapes, 2 * ring, pad=ring)
+        near = match_points(waiting, index, 2 * ring, "easting", "northing", ring, "inner", measure="distance")
+        # at most one entry per polygon of the layer
+        ranked = near.groupBy(key).agg(F.collect_list(F.struct("feature_order", "objectid", "distance")).alias("near"), F.min("distance").alias("distance"))
+        equal = F.filter("near", lambda p: p["distance"] <= F.col("distance") + tie)
+        settled = ranked.where(F.col("distance") + tie <= ring)
+        found.append(cut_lineage(settled.select(key, F.array_min(equal)["objectid"].alias("objectid"), "distance")))
+        waiting = cut_lineage(waiting.join(found[-1], key, "left_anti"))
+        ring *= 4
+    return reduce(DataFrame.unionByName, found)

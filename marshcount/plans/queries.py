@@ -23,7 +23,8 @@ from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
 from marshcount.operators import observations as O
 from marshcount.operators import report as R
-from marshcount.operators.spatial import as_points, spatial_join_within
+from marshcount.operators.overlaps import overlapping_features
+from marshcount.operators.spatial import as_points, nearest_polygon, spatial_join_within
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
 from marshcount.operators.trends import list_length_trend as _list_length_trend
@@ -280,6 +281,28 @@ def site_observations_within_distance(
     return O.join_on_group(clean.select("src_order", "group_id"), tags, "inner")
 
 
+def nearest_wetland(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest wetland of each checklist outside all buffers, and its distance."""
+    wetlands, buffers = _layers(spark, root)
+    points = stage_table(_points(spark, root).where("group_id is not null"), "checklist_points")
+    sites = _buffer_first_match(points, reproject_layer(layer_geometry(buffers)), CFG.cell_degrees)
+    outside = points.join(sites.where("wetland_buffer_id is not null"), "group_id", "left_anti")
+    crs = layer_crs(wetlands)
+    if crs is None:
+        return outside.select("group_id", F.lit(None).cast("long").alias("wetland_id"), F.lit(None).cast("double").alias("distance_m"))
+    projected = with_projected_point(outside, "longitude", "latitude", F.lit(crs))
+    nearest = nearest_polygon(projected, layer_geometry(wetlands))
+    renamed = nearest.select("group_id", F.col("objectid").alias("wetland_id"), F.col("distance").alias("distance_m"))
+    return outside.select("group_id").join(renamed, "group_id", "left")
+
+
+def layer_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Features that overlap within the wetland layer and within the buffer layer, with their shared area."""
+    wetlands, buffers = (overlapping_features(layer_geometry(layer)) for layer in _layers(spark, root))
+    named = wetlands.select(F.lit("wetlands").alias("layer"), "*")
+    return named.unionByName(buffers.select(F.lit("buffers").alias("layer"), "*"))
+
+
 # ---- effort --------------------------------------------------------------------------
 
 
