@@ -79,6 +79,15 @@ BUFFER_METERS = 500.0
 # Polygons this much farther from a point than the nearest one count as equally near, in metres.
 NEAREST_TIE_METERS = 0.001
 
+# A count is unlikely above this many times the count that this percentage of a name's rows in a
+# month do not exceed; groups with fewer rows are not judged.
+UNLIKELY_FACTOR = 10.0
+USUAL_PERCENT = 95
+UNLIKELY_MIN_ROWS = 20
+
+# Distance between the centres of neighbouring hexagons when checklists are spread evenly, in metres.
+HEXAGON_METERS = 5000.0
+
 # Grid cell edge for the spatial index, in layer units (degrees and metres).
 CELL_DEGREES = 0.05
 CELL_METERS = 5000.0

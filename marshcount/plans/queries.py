@@ -23,6 +23,7 @@ from marshcount.operators import effort as E
 from marshcount.operators import metrics as M
 from marshcount.operators import observations as O
 from marshcount.operators import report as R
+from marshcount.operators import review as V
 from marshcount.operators.overlaps import overlapping_features
 from marshcount.operators.spatial import as_points, nearest_polygon, spatial_join_within
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
@@ -566,3 +567,28 @@ def list_length_trend(spark: SparkSession, root: str) -> DataFrame:
 def area_scaling(spark: SparkSession, root: str) -> DataFrame:
     """How bird counts and richness grow with wetland area, per guild."""
     return C.area_scaling(_report(spark, root), CFG.guilds)
+
+
+# ---- review --------------------------------------------------------------------------
+
+
+def unlikely_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts far above what is usual for the species and month."""
+    return V.unlikely_counts(stage_table(_clean_rows(spark, root), "clean_rows"))
+
+
+def evenly_spread_checklists(spark: SparkSession, root: str) -> DataFrame:
+    """One complete checklist per hexagon and week."""
+    crs = layer_crs(_read(spark, root, "wetland_polygons"))
+    columns = ("all_species_reported", "cyear", "day", "longitude", "latitude")
+    first = _clean_rows(spark, root).where("group_id is not null").groupBy("group_id").agg(
+        F.min_by(F.struct(*columns), "src_order").alias("first")
+    )
+    lists = first.select("group_id", "first.*").where("all_species_reported = 1 and day is not null")
+    projected = with_projected_point(lists.dropna(subset=["longitude", "latitude"]), "longitude", "latitude", F.lit(crs))
+    return V.evenly_spread_checklists(projected)
+
+
+def guild_abundance_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each guild's mean count per site with its 95 % range."""
+    return V.abundance_intervals(checklist_totals(spark, root))
