@@ -100,7 +100,10 @@ def factor_automaton(text: np.ndarray, width: int = _LETTERS) -> np.ndarray:
 def train(
     labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 64, characters: int = 24_000, seed: int = 3
 ) -> LanguageModel:
-    """Learns from at most ``texts`` documents, and ``characters`` letters, of each language, chosen by hash."""
+    """Learns from at most ``texts`` documents of each language, chosen by hash.
+
+    Of these, the shortest are taken, whole, as long as they have ``characters`` letters together; one always is.
+    """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     draw = F.xxhash64("text", F.lit(seed))
     slots = rows.groupBy("lang", F.pmod(draw, F.lit(texts)).alias("slot")).agg(F.min_by("text", F.struct(draw, "text")).alias("text"))
@@ -108,11 +111,9 @@ def train(
     codes = _alphabet(sample["text"].tolist())
     languages, steps = [], []
     for name, group in sample.groupby("lang", sort=True):
-        share = -(-characters // len(group))
-        letters = [_letters_only(t, codes) for t in group["text"]]
-        joined = np.concatenate([*sorted(letters, key=len), np.zeros(0, np.uint8)])
-        if len(joined) > characters:  # long texts give way first
-            joined = np.concatenate([x[:share] for x in letters])
+        letters = sorted((x for x in (_letters_only(t, codes) for t in group["text"]) if (x > 0).any()), key=len)
+        fitting = np.searchsorted(np.cumsum([len(x) for x in letters]), characters, "right")
+        joined = np.concatenate([*letters[: max(1, fitting)], np.zeros(0, np.uint8)])
         if (joined > 0).any():
             languages.append(str(name))
             steps.append(factor_automaton(joined))

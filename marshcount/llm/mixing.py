@@ -4,9 +4,10 @@ Every source has a repetition rate: its target share of the output over its
 present share of the input, both measured in characters.  A document is
 repeated as often as a Poisson variable with that mean says.  The variable is
 the inverse of the distribution at a uniform number hashed from the document's
-id and the seed, so a rerun, or a recomputed task, draws the same.
+id and text and the seed, so a rerun, or a recomputed task, draws the same.
 
-Odd input: NULL is a source like any other; NULL and empty texts count as one
+Odd input: documents without an id are told apart by their row numbers, so each has a draw of
+its own; rows equal in id and text are repeated equally often.  NULL is a source like any other; NULL and empty texts count as one
 character, so a source made of them still has a rate; a source without a
 target weight is left out (rate 0).  An empty table gives an empty result.  A
 column of the input named like one of the two added ones is replaced.
@@ -74,10 +75,11 @@ def mix_sources(
     """
     columns = [c for c in docs.columns if c not in ("copy", "shuffle_key")]
     steps = poisson_steps(repetition_rates(docs, weights, source, text))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) * F.lit(2.0**-53)
+    own_id = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
     rows = docs.select(
-        F.struct(*columns).alias("row"), F.col(source).alias("own_source"), F.col(id_col).alias("id"), uniform.alias("draw")
+        F.struct(*columns).alias("row"), F.col(source).alias("own_source"), F.xxhash64(id_col, text, own_id).alias("id")
     )
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) * F.lit(2.0**-53))
     drawn = rows.join(steps, F.col("own_source").eqNullSafe(F.col("mix_source")), "inner")
     copies = drawn.select("row", "id", F.size(F.filter("steps", lambda s: s <= F.col("draw"))).alias("copies"))
     repeated = copies.where("copies > 0").select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))

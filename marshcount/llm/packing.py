@@ -65,7 +65,8 @@ class WordTokenizer:
             self._known.update(zip(words, self._encode(words), strict=True))
 
     def _learn(self, parts: set[str]) -> None:
-        simple = {part: m.groups() for part in parts if (m := _WORD_AND_MARKS.fullmatch(part))}
+        # the lower case of İ ends in a combining dot, which the vocabulary joins with the signs after it
+        simple = {part: m.groups() for part in parts if "İ" not in part and (m := _WORD_AND_MARKS.fullmatch(part))}
         known = self._known
         words = [w for w in {w for w, _ in simple.values()} if w not in known]
         for i in range(0, len(words), 5000):

@@ -66,6 +66,14 @@ def test_mixing_reaches_target_weights_and_repeats_itself(documents):
     assert mixed.columns.count("copy") == 1 and "steps" in mixed.columns
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None if i % 2 else i, "same text", "a") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    mixed = mixing.mix_sources(docs, {"a": 1.0})
+    with_id, all_rows = mixed.where("doc_id is not null").count(), mixed.count()
+    assert 850 < with_id < 1150 and 850 < all_rows - with_id < 1150
+
+
 def test_poisson_steps_are_the_distribution(spark):
     rates = spark.createDataFrame([("a", 0.3), ("b", 900.0)], "mix_source string, rate double")
     for row in mixing.poisson_steps(rates).collect():
