@@ -2,7 +2,10 @@
 
 Toxic documents go, then exact copies and near copies; what is left is repeated to
 the target weights of its sources and packed into sequences.  Every stage works
-on all rows that the one before it kept, and is written before the next one starts.
+on all rows that the one before it kept, and is written before the next one starts; then the table before it is deleted.
+
+Documents may lack an id or share one: rows are told apart by their place in the stage's input, which must be
+a saved table.  NULL and empty texts are documents like others; an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,11 +18,10 @@ from marshcount.llm.exact_dedup import exact_duplicates
 from marshcount.llm.mixing import mix_sources
 from marshcount.llm.near_duplicates import near_duplicate_groups
 from marshcount.llm.packing import pack_documents
-from marshcount.llm.staging import staged
+from marshcount.llm.staging import discard, staged
 from marshcount.llm.toxicity import toxicity_score
-from marshcount.plans.workspace import stage_table
 
-ROW = "document_row"
+ROW = "_document_row"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,11 +31,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a row number, written so that every pass over them sees the same one.
+    """The documents with a row number, the same in every pass over a saved table.
 
     Ids can be NULL or repeated, so they don't tell rows apart.
     """
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -59,8 +61,13 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
-    return pack_documents(docs, Q.tokenizer_path())
+    """Pieces of documents with their places in training sequences.
+
+    ``document_row`` tells the copies of a repeated document apart.
+    """
+    rows = _numbered(docs)
+    pieces = pack_documents(rows, Q.tokenizer_path(), id_col=ROW).withColumnRenamed("doc_id", "document_row")
+    return rows.select("doc_id", F.col(ROW).alias("document_row")).join(pieces, "document_row")
 
 
 STAGES = [
@@ -74,7 +81,10 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the documents under ``root``."""
-    docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+    docs, before = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, root), name.replace(" ", "_"))
+        docs = staged(stage(spark, docs, root), name.replace(" ", "_"))
+        if before is not None:
+            discard(before)
+        before = docs
     return docs
