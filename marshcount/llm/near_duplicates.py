@@ -6,9 +6,12 @@ are put into overlapping bands of similar size; in a band the shingle domain is
 divided at random into partitions, and every partition's share of a set is one
 signature.  The number of partitions follows the band: with the most differences
 that linked sets can have, about ``SHARED_SIGNATURES`` partitions are still expected
-untouched, so linked sets share a signature but for a chance below one in
-10^9.  (Subsets of several partitions would be signatures as well, but single ones
-need the fewest at this similarity.)
+untouched.  Linked sets thus share a good number of signatures, but for a chance
+below one in 10^9, so every set can leave out the few that most other sets have:
+passages that many texts share lead to no comparison.
+
+Signatures are counted in ``SLICES`` passes over parts of their domain, so that the shuffle
+of one pass is all that lies on disk at a time.
 
 Sets that share signatures are compared exactly.  A signature's sets are not all
 paired: each is compared with the most central of them, which finds most groups; then
@@ -24,7 +27,8 @@ sets are always in one group.  Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp
+from functools import cache, reduce
+from math import ceil, exp, floor, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +41,8 @@ from marshcount.llm.wordhash import byte_blocks, byte_class, mix, word_hashes
 
 WORDS = 5
 PERCENT = 75
-SHARED_SIGNATURES = 24
+SHARED_SIGNATURES = 40
+SLICES = 4
 COMMON = 24
 SMALL = 128
 BLOCK_SHINGLES = 500_000
@@ -70,13 +75,28 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WORDS) -> l
     return sets
 
 
-def band_partitions(largest: int, percent: int = PERCENT) -> int:
-    """Partitions for sets of up to ``largest`` shingles: enough that linked ones agree in many."""
+@cache
+def band_plan(band: int, percent: int = PERCENT) -> tuple[int, int, int]:
+    """A band's largest set, its number of partitions, and how many signatures linked sets share at least.
+
+    The partitions that the differences of two linked sets leave untouched, but their common shingles
+    reach, are counted like bins without balls.  The count's mean is ``SHARED_SIGNATURES``,
+    and 6.5 standard deviations below it the chance is under one in 10^9.
+    """
+    largest = ceil(_BAND ** (band + 1) * 100 / percent)
     differ = 2 * largest * (100 - percent) / (100 + percent)
-    for n in range(32, largest):
-        if n * exp(-differ / n) * (1 - exp(-(largest - differ / 2) / n)) >= SHARED_SIGNATURES:
-            return n
-    return 1 << 20
+
+    def untouched(balls: float, n: int) -> tuple[float, float]:
+        empty = exp(-balls / n)
+        return n * empty, n * empty * (1 - (1 + balls / n) * empty)
+
+    low, high = 1, largest
+    while low < high:
+        n = (low + high) // 2
+        (kept, _), (empty, _) = untouched(differ, n), untouched(largest + differ / 2, n)
+        low, high = (low, n) if kept - empty >= SHARED_SIGNATURES else (n + 1, high)
+    (kept, spread), (empty, more) = untouched(differ, low), untouched(largest + differ / 2, low)
+    return largest, low, max(1, floor(kept - empty - 6.5 * sqrt(spread + more)))
 
 
 def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -90,11 +110,13 @@ def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     found = []
     band = int(np.floor(np.log(len(shingles)) / np.log(_BAND) + 1e-9))
     for b in (band - 1, band):
-        largest = int(np.ceil(_BAND ** (b + 1) * 100 / percent))
-        if b < 0 or len(shingles) > largest:
+        if b < 0:
+            continue
+        largest, partitions, _ = band_plan(b, percent)
+        if len(shingles) > largest:
             continue
         salted = mix(shingles + np.uint64(b + 1))
-        part = salted if largest < SMALL else salted % np.uint64(band_partitions_of(largest, percent))
+        part = salted if largest < SMALL else salted % np.uint64(partitions)
         order = np.argsort(part, kind="stable")
         part, salted = part[order], salted[order]
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
@@ -103,31 +125,26 @@ def set_signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(found)
 
 
-_partitions: dict[tuple[int, int], int] = {}
-
-
-def band_partitions_of(largest: int, percent: int) -> int:
-    """:func:`band_partitions`, remembered."""
-    if (largest, percent) not in _partitions:
-        _partitions[largest, percent] = band_partitions(largest, percent)
-    return _partitions[largest, percent]
-
-
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.zeros(0, np.uint64)]).view(np.int64))
 
 
 def _scan(with_sets: bool, percent: int):
-    """Per row: id, set size, one hash for the whole set, and its signatures or the set itself."""
+    """Per row: id, set size, one hash for the whole set, and the set itself or its signatures, once for all equal sets of a task."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed: set[int] = set()
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column(1)):
                 sets = shingle_sets(data, offsets)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 keys = mix(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64) + sizes.astype(np.uint64))
-                lists = _lists(sets if with_sets else [set_signatures(s, percent) for s in sets])
+                if not with_sets:
+                    for i, key in enumerate(keys.tolist()):
+                        sets[i] = sets[i][:0] if key in signed else set_signatures(sets[i], percent)
+                        signed.add(key)
+                lists = _lists(sets)
                 columns = [batch.column(0).slice(first, len(sets)), pa.array(sizes), pa.array(keys.view(np.int64)), lists]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "hashes"])
 
@@ -137,23 +154,34 @@ def _scan(with_sets: bool, percent: int):
 _SCANNED = "doc_id long, n_shingles long, set_key long, hashes array<long>"
 
 
+def _shared_uses(uses: DataFrame) -> DataFrame:
+    """The uses of signatures that different sets have, with their number."""
+    shared = uses.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses"))
+    return uses.join(shared.where("low != high").select("signature", "uses"), "signature")
+
+
 def _of_kind(uses: str, kind: int) -> Column:
-    """The signatures of one band of small sets, rarest first."""
+    """The signatures of one kind of band, rarest first."""
     return F.sort_array(F.filter(uses, lambda s: s["signature"].bitwiseAND(F.lit(3)) == kind))
 
 
 def _rare_signatures(uses: DataFrame, percent: int) -> DataFrame:
     """Per set the signatures that links need: ``signature, uses, set_key``.
 
-    Small sets have a signature for every shingle, and linked ones share at least
-    ``percent`` of them.  So they also share one of the rarest that are left when all but one of that many of the
-    most used ones go, and common passages lead to no comparison.
+    Linked sets share several signatures of a band: in bands of small sets, where every shingle
+    is one, ``percent`` of them, in others what :func:`band_plan` tells.  So they also share one of
+    those left when each set drops all but one of that many of its most used ones.  Passages
+    that many texts share therefore lead to no comparison.
     """
     sets = uses.groupBy("set_key", "n_shingles").agg(F.collect_set(F.struct("uses", "signature")).alias("all"))
-    kept = [F.filter("all", lambda s: s["signature"].bitwiseAND(F.lit(1)) == 0)]
-    for band in (_of_kind("all", 1), _of_kind("all", 3)):
-        spare = F.size(band) - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
-        kept.append(F.slice(band, F.lit(1), F.greatest(F.lit(0), spare)))
+    band = F.floor(F.log2("n_shingles") + 1e-9).cast("int")
+    shared = F.lit([band_plan(b, percent)[2] for b in range(40)])
+    kept = []
+    for kind in range(4):
+        rarest = _of_kind("all", kind)
+        own = F.when(band % 2 == kind // 2, band).otherwise(F.greatest(F.lit(0), band - 1))
+        least = F.ceil(F.col("n_shingles") * percent / 100).cast("int") if kind % 2 else F.element_at(shared, own + 1)
+        kept.append(F.slice(rarest, F.lit(1), F.greatest(F.lit(0), F.size(rarest) - least + 1)))
     return sets.select("set_key", F.explode(F.concat(*kept)).alias("s")).select("s.signature", "s.uses", "set_key")
 
 
@@ -246,11 +274,10 @@ def near_duplicate_groups(
     signed = staged(docs.mapInArrow(_scan(False, percent), _SCANNED), "signatures")
     scanned = staged(signed.select("doc_id", "n_shingles", "set_key"), "set_keys")
     uses = signed.select(F.explode("hashes").alias("signature"), "set_key", "n_shingles")
-    shared = uses.groupBy("signature").agg(
-        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
-    )
-    shared = staged(shared.where("low != high").select("signature", "uses"), "common_signatures")
-    uses = staged(_rare_signatures(uses.join(shared, "signature"), percent), "shared_signatures")
+    slices = [staged(_shared_uses(uses.where(F.pmod(F.shiftright("signature", 2), F.lit(SLICES)) == i)), "common_signatures") for i in range(SLICES)]
+    uses = staged(_rare_signatures(reduce(DataFrame.unionByName, slices), percent), "shared_signatures")
+    for table in slices:
+        discard(table)
     discard(signed)
 
     compared = uses.select("set_key").distinct()
