@@ -3,7 +3,9 @@
 A vector is represented by its nearest pivots in order.  It is posted in the
 inverted file of each of them; a query looks into the files of its own nearest
 pivots, ranks what it finds by the footrule distance between the two orders,
-and reranks the best by exact inner product.
+and reranks the best by exact inner product.  Pivot orders tell directions only, but a long
+vector can have the larger product from farther off: vectors are posted under more
+pivots the longer they are, and the footrule's gain over unrelated orders counts times the length.
 
 Pivots are a bounded sample of the vectors; every vector is indexed.  Long
 inverted files are split into blocks, so a dense region is spread over tasks.
@@ -33,7 +35,7 @@ class PermutationIndexConfig:
     """Settings of the index.
 
     ``pivots`` bounds the sample that every task holds (256 at most).  A vector
-    is posted under its nearest ``posted`` pivots; a query compares the places of
+    of median length is posted under its nearest ``posted`` pivots, and every query looks under as many; it compares the places of
     its nearest ``compared`` pivots and reranks the share ``shortlist`` of
     each inverted file.  The defaults find nine in ten true neighbours even
     among vectors without any clusters, the hardest case.
@@ -74,9 +76,24 @@ def _pivot_order(pivots: np.ndarray):
     return order
 
 
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` smallest values; of equal ones, the first."""
+    last = np.partition(values, n - 1)[n - 1]
+    below = np.flatnonzero(values < last)
+    return np.concatenate([below, np.flatnonzero(values == last)[: n - len(below)]])
+
+
+def _length(vector: Column) -> Column:
+    """Euclidean length of a vector that is not zero."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
 def _search_block(k: int, pivots: int, compared: int, shortlist: float):
     """Searches one block of an inverted file for the queries that look into it."""
 
+    own, there = np.arange(compared)[:, None], np.arange(pivots)
+    unrelated = np.abs(there - own).mean(axis=1).sum()
+
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("vec_id", kind="stable")
         queries, rows = pdf[pdf["is_query"]], pdf[~pdf["is_query"]]
@@ -88,13 +105,14 @@ def _search_block(k: int, pivots: int, compared: int, shortlist: float):
             places = np.empty((pivots, len(rows)), np.int16)
             places[order, np.arange(len(rows))[:, None]] = np.arange(pivots, dtype=np.int16)
             keep = max(4 * k, int(np.ceil(shortlist * len(rows)))) + 1
+            lengths = np.linalg.norm(vectors, axis=1)
             own_places = np.arange(compared, dtype=np.int16)[:, None]
             for query_id, vector, order in zip(queries["vec_id"], queries["vector"], queries["pivots"], strict=True):
                 near = np.arange(len(rows))
                 if keep < len(rows):
                     apart = places[np.frombuffer(order, np.uint8)[:compared]] - own_places
                     footrule = np.abs(apart, out=apart).sum(axis=0, dtype=np.int64)
-                    near = np.argpartition(footrule * len(rows) + near, keep)[:keep]
+                    near = _smallest((footrule - unrelated) * lengths, keep)
                 near = near[ids[near] != query_id]
                 scores = (vectors[near] * np.asarray(vector, float)).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -129,13 +147,18 @@ def nearest_neighbours(
     compared = min(cfg.compared, len(pivots))
     indexed = staged(rows.withColumn("pivots", _pivot_order(pivots)("vector")), "permutation_index")
 
-    nearest = F.transform(
-        F.sequence(F.lit(1), F.lit(min(cfg.posted, len(pivots)))),
-        lambda i: F.conv(F.hex(F.substring("pivots", i, F.lit(1))), 16, 10).cast("int"),
+    usual = indexed.agg(F.percentile_approx(_length(F.col("vector")), 0.5)).first()[0]
+    looked = min(cfg.posted, len(pivots))
+    posts = F.greatest(F.lit(1.0), F.least(F.lit(float(len(pivots))), F.round(looked * _length(F.col("vector")) / usual))).cast("int")
+    ranks = F.sequence(F.lit(1), F.when(F.col("asks"), F.greatest(posts, F.lit(looked))).otherwise(posts))
+    posted = indexed.withColumn("posts", posts).select("*", F.explode(ranks).alias("near")).select(
+        "vec_id", "vector", "pivots",
+        F.conv(F.hex(F.substring("pivots", F.col("near"), F.lit(1))), 16, 10).cast("int").alias("pivot"),
+        (F.col("near") <= F.col("posts")).alias("held"),
+        (F.col("asks") & (F.col("near") <= looked)).alias("asks"),
     )
-    posted = indexed.select("*", F.explode(nearest).alias("pivot"))
-    sizes = posted.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).where("q > 0").collect()
-    splits = {r.pivot: (-(-r.n // cfg.block_rows), -(-r.q // cfg.block_queries)) for r in sizes}
+    sizes = posted.groupBy("pivot").agg(F.count_if("held").alias("n"), F.count_if("asks").alias("q")).where("q > 0").collect()
+    splits = {r.pivot: (max(1, -(-r.n // cfg.block_rows)), -(-r.q // cfg.block_queries)) for r in sizes}
     row_blocks = F.lit([splits.get(p, (1, 1))[0] for p in range(len(pivots))])
     query_blocks = F.lit([splits.get(p, (1, 1))[1] for p in range(len(pivots))])
     seen = F.lit([p in splits for p in range(len(pivots))])
@@ -143,7 +166,7 @@ def nearest_neighbours(
     def blocks(frame: DataFrame, rows_in: Column, queries_in: Column) -> DataFrame:
         """Rows go to one row block against every query block, queries the other way round."""
         own = F.xxhash64("vec_id", F.lit(cfg.seed + 1))
-        row = frame.select(
+        row = frame.where("held").select(
             "*", F.lit(False).alias("is_query"), F.pmod(own, rows_in).alias("rb"), F.explode(F.sequence(F.lit(0), queries_in - 1)).alias("qb")
         )
         query = frame.where("asks").select(
@@ -163,7 +186,7 @@ def nearest_neighbours(
     lacking = short.count()
     if lacking:
         marked = indexed.join(short, F.col("vec_id") == F.col("short_id"), "left")
-        marked = marked.withColumn("asks", F.col("short_id").isNotNull()).drop("short_id").withColumn("pivot", F.lit(0))
+        marked = marked.withColumn("asks", F.col("short_id").isNotNull()).drop("short_id").withColumns({"pivot": F.lit(0), "held": F.lit(True)})
         everything = blocks(marked, F.lit(-(-total // cfg.block_rows)), F.lit(-(-lacking // cfg.block_queries)))
         more = everything.groupBy("pivot", "rb", "qb").applyInPandas(_search_block(k, len(pivots), compared, 1.0), found_schema)
         found = found.join(short, F.col("query_id") == F.col("short_id"), "left_anti").unionByName(more)

@@ -206,8 +206,11 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -
 def remove_repeated_text(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR
 ) -> DataFrame:
-    """Per document what is left: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    """Per document what is left: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
+
+    A text without an id has no place in the order of documents: it stays whole, and no other text is judged by it.
+    """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    runs = staged(repeated_runs(docs, length, anchor), "repeated_runs")
+    runs = staged(repeated_runs(docs.where("doc_id is not null"), length, anchor), "repeated_runs")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return _with_runs(docs, runs, "left").mapInArrow(_without_runs(length), schema)

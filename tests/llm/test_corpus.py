@@ -105,6 +105,19 @@ def test_nearest_neighbours_recall_order_and_odd_vectors(spark):
     assert nearest.nearest_neighbours(table.where("vec_id >= 9000"), F.col("vec_id") > 0).count() == 0
 
 
+def test_neighbours_by_inner_product_among_vectors_of_uneven_length(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(4000, 48)) * np.exp(draw.normal(0, 0.5, size=(4000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
+    found = 0
+    for q, part in got.groupby("query_id"):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        found += len(set(part["vec_id"]) & set(np.argsort(-scores)[:20]))
+    assert len(got) == 4000 and found >= 0.9 * 4000
+
+
 def test_the_most_frequent_vector_length_is_indexed(spark):
     rows = [(i, [1.0, float(i), 2.0]) for i in range(40)]
     ids = spark.range(40, 400).orderBy(F.xxhash64("id", F.lit(nearest.PermutationIndexConfig().seed))).limit(3).collect()

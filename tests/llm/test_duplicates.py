@@ -125,3 +125,10 @@ def test_repeated_text_matches_all_positions(documents):
     got = {r.doc_id: tuple(r)[1:] for r in remove_repeated_text(documents(texts)).collect()}
     assert got == brute_force_removal(texts)
     assert remove_repeated_text(documents(texts).where("false")).count() == 0
+
+
+def test_a_text_without_an_id_stays_whole(spark):
+    text = prose(6, 60)
+    docs = spark.createDataFrame([(None, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_text(docs).collect())
+    assert got == [(0, 0), (0, 0), (1, 0), (2, len(text))]
