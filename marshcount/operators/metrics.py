@@ -106,8 +106,9 @@ def checklist_totals(
     after_year: int = RECENT_AFTER_YEAR,
     categories: tuple[str, ...] = COUNTABLE_CATEGORIES,
     extra_names: tuple[str, ...] = ALWAYS_COUNTABLE_NAMES,
+    also_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``total``: summed numeric counts per site, guild and checklist.
+    """``total``: summed numeric counts per site, guild and checklist, and by the columns ``also_by``.
 
     Every observer copy of a shared checklist and every wetland repeat adds
     in.  NULL when any summed count is not a number.
@@ -116,7 +117,7 @@ def checklist_totals(
     v = F.col("count_value")
     return (
         with_guilds(rows, guilds)
-        .groupBy("wetland_buffer_id", "metric", "group_id")
+        .groupBy("wetland_buffer_id", "metric", "group_id", *also_by)
         .agg(null_if_any_null(F.sum(v), v).alias("total"))
     )
 

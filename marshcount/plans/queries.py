@@ -29,6 +29,7 @@ from marshcount.operators.spatial import as_points, nearest_polygon, spatial_joi
 from marshcount.operators.tagging import buffer_first_match as _buffer_first_match
 from marshcount.operators.tagging import wetland_matches as _wetland_matches
 from marshcount.operators.trends import list_length_trend as _list_length_trend
+from marshcount.operators.yearly_index import yearly_index
 from marshcount.plans import jobs as J
 from marshcount.plans.refresh import ReportStore, report_changes
 from marshcount.plans.workspace import scratch_path, stage_table
@@ -384,11 +385,11 @@ def guild_abundance(spark: SparkSession, root: str) -> DataFrame:
     return M.guild_abundance(M.checklist_totals(_tagged_with_taxonomy(spark, root), CFG.guilds))
 
 
-def guild_abundance_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """Guild abundance counting each shared checklist and each wetland match once.
+def _once_counted(spark: SparkSession, root: str) -> DataFrame:
+    """Site observations with taxonomy, each shared checklist and each wetland match once.
 
     A checklist keeps its first wetland match only, and of a shared
-    checklist only the observer copy holding its first row is summed.
+    checklist only the observer copy holding its first row.
     """
     wetlands, buffers = _layers(spark, root)
     clean = J.clean_rows_from_export(_read(spark, root, "sightings"))
@@ -397,8 +398,17 @@ def guild_abundance_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     rows = O.join_on_group(clean, tags, "inner").where(
         F.col("sampling_event_identifier").eqNullSafe(F.col("first_event"))
     )
-    tagged = with_taxonomy(rows, _read(spark, root, "bird_taxa"))
-    return M.guild_abundance(M.checklist_totals(tagged, CFG.guilds))
+    return with_taxonomy(rows, _read(spark, root, "bird_taxa"))
+
+
+def guild_abundance_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Guild abundance counting each shared checklist and each wetland match once."""
+    return M.guild_abundance(M.checklist_totals(_once_counted(spark, root), CFG.guilds))
+
+
+def waterbird_index(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly index of bird numbers per guild that a change of visited sites does not move."""
+    return yearly_index(M.checklist_totals(_once_counted(spark, root), CFG.guilds, also_by=("year",)))
 
 
 def first_numeric_record(spark: SparkSession, root: str) -> DataFrame:
