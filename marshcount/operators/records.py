@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marshcount.functions.calendar import parse_date
+from marshcount.plans.workspace import cut_lineage
 from marshcount.sources.export import EXPORT_COLUMNS, EXPORT_TYPES, ORDER_COLUMN, normalize_values, select_by_header
 
 RECORD_ID = "global_unique_identifier"
 EDITED = "last_edited_date"
 VERSIONS = "versions"
 ROW, DELIVERY = "_row", "_delivery"  # a row's own number, and the place of its delivery among those merged
+_BITMAP_BITS = 32768  # of one bitmap that Spark builds
+MAX_MARKED_BITS = 2**29  # 64 MB
 RECORD_COLUMNS: tuple[str, ...] = (ORDER_COLUMN, RECORD_ID, EDITED, VERSIONS, *EXPORT_COLUMNS)
 
 
@@ -45,12 +48,25 @@ def repeated_records(rows: DataFrame) -> DataFrame:
     return found.where("rows > 1").drop("rows")
 
 
-def current_versions(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One row per record; rows without an identifier are records of their own."""
-    marked = rows.join(repeated, RECORD_ID, "left").where(F.col("current_row").isNull() | (F.col("current_row") == F.col(ROW)))
-    return marked.withColumn(VERSIONS, F.coalesce("all_versions", VERSIONS)).select(*RECORD_COLUMNS)
+def split_single(rows: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose identifier is surely theirs alone, and all others, found without a shuffle.
+
+    Hashes of the repeated identifiers are marked in bitmaps of bounded size, which every task gets.  A
+    single record that shares a marked hash is among the others.
+    """
+    bits = min(max(32 * repeated.count(), _BITMAP_BITS), MAX_MARKED_BITS)
+    place = F.pmod(F.xxhash64(RECORD_ID), F.lit(bits))
+    bitmap, bit = F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS
+    marks = repeated.groupBy(bitmap.alias("_bitmap")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.col(RECORD_ID).isNotNull() & (bitmap == F.col("_bitmap")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    few = F.broadcast(cut_lineage(marks))
+    return rows.join(few, marked, "left_anti"), rows.join(few, marked, "left_semi")
 
 
-def superseded_versions(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The rows that :func:`current_versions` leaves out."""
-    return rows.join(repeated, RECORD_ID).where(F.col("current_row") != F.col(ROW)).select(*RECORD_COLUMNS)
+def with_current(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Adds ``is_current`` and, to current rows, the number of all versions; a row that no other shares its identifier with is current."""
+    marked = rows.join(repeated, RECORD_ID, "left")
+    current = F.coalesce(F.col("current_row") == F.col(ROW), F.lit(True))
+    versions = F.when(current, F.coalesce("all_versions", VERSIONS)).otherwise(F.col(VERSIONS))
+    return marked.withColumn("is_current", current).withColumn(VERSIONS, versions).select(*RECORD_COLUMNS, "is_current")

@@ -292,7 +292,10 @@ def merge_deliveries(deliveries: list[DataFrame], out_dir: str) -> MergedRecords
     numbered = reduce(DataFrame.unionByName, versions).withColumn(V.ROW, F.monotonically_increasing_id())
     rows = stage_table(numbered, "record_versions")
     repeated = cut_lineage(V.repeated_records(rows))
+    single, others = V.split_single(rows, repeated)
+    compared = stage_table(V.with_current(others, repeated), "compared_versions")
+    current = single.select(*V.RECORD_COLUMNS).unionByName(compared.where("is_current").drop("is_current"))
     return MergedRecords(
-        current=write_table(V.current_versions(rows, repeated), f"{out_dir}/current_records"),
-        superseded=write_table(V.superseded_versions(rows, repeated), f"{out_dir}/superseded_records"),
+        current=write_table(current, f"{out_dir}/current_records"),
+        superseded=write_table(compared.where("not is_current").drop("is_current"), f"{out_dir}/superseded_records"),
     )

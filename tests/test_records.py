@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marshcount.operators import records as V
 from marshcount.plans import jobs as J
 from tests.builders import export_rows
 
@@ -58,3 +59,17 @@ def test_a_later_delivery_wins_ties_and_adds_its_versions(spark, scratch):
 def test_an_empty_export_gives_empty_tables(spark, scratch):
     merged = J.merge_deliveries([_delivery(spark, FIRST).limit(0)], scratch)
     assert merged.current.isEmpty() and merged.superseded.isEmpty()
+
+
+def test_records_that_came_once_are_told_apart_without_a_shuffle(spark):
+    ids = [(i, f"r{i % 900}" if i % 10 else None) for i in range(1000)]
+    rows = spark.createDataFrame(ids, f"{V.ROW} long, {V.RECORD_ID} string")
+    repeated = rows.where(F.col(V.RECORD_ID).isNotNull()).groupBy(V.RECORD_ID).count().where("count > 1").drop("count")
+    single, others = V.split_single(rows, repeated)
+    twice = {r[0] for r in repeated.collect()}
+    assert len(twice) == 90 and twice <= {r[V.RECORD_ID] for r in others.collect()}
+    assert not twice & {r[V.RECORD_ID] for r in single.collect()}
+    assert single.count() + others.count() == 1000 and others.count() < 200
+    assert single.where(F.col(V.RECORD_ID).isNull()).count() == 100
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
