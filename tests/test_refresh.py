@@ -4,7 +4,9 @@ import pytest
 
 from marshcount.config import ReportConfig
 from marshcount.plans import jobs as J
+from marshcount.plans import refresh
 from marshcount.plans.refresh import ReportStore, report_changes
+from marshcount.plans.workspace import stage_table
 from tests.builders import export_rows, layer, rectangle, taxonomy
 
 CFG = ReportConfig(min_checklists=1, focal_species=("Gadwall",))
@@ -61,3 +63,12 @@ def test_a_store_can_start_empty(spark, store):
     store.start(export_rows(spark, [{}]).limit(0))
     store.apply(export_rows(spark, FIRST), 1)
     assert _rows(store.saved_report()) == _from_scratch(store, spark, FIRST)
+
+
+def test_only_what_the_report_reads_is_joined_with_the_sites(spark, store, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(refresh, "stage_table", lambda df, name: kept.setdefault(name, stage_table(df, name)))
+    store.start(export_rows(spark, [*FIRST, {"src_order": 14, "longitude": "1", "observation_date": "2001-01-01"}]))
+    site_obs = kept["refreshed_site_observations"]
+    assert set(site_obs.columns) == {*refresh.REPORT_ROW_COLUMNS, "wetland_ids", "wetland_buffer_id"}
+    assert sorted(r.src_order for r in site_obs.collect()) == [10, 11, 12, 13]
