@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marshcount.config import BROADCAST_MAX_INDEX_BYTES, BUFFER_METERS, CELL_DEGREES, CELL_METERS, NEAREST_TIE_METERS
 from marshcount.functions.geometry import covers, polygon_distance, polygon_edges, within_distance
 from marshcount.functions.projection import with_projected_point
-from marshcount.plans.workspace import cut_lineage
+from marshcount.plans.workspace import cut_lineage, spread
 
 # Rough bytes of one index row without its edges, and of one edge.
 _ROW_BYTES = 96
@@ -136,7 +136,8 @@ def match_points(
     boundary.  ``how="left"`` keeps unmatched points with NULL polygon
     columns; points with NULL coordinates match nothing.  The index must be
     built with the same ``cell`` and with ``pad = distance``.  ``measure`` names a column for
-    the distance to the polygon, right up to ``distance``.
+    the distance to the polygon, right up to ``distance``; it is computed once per pair, so
+    polygons somewhat farther away stay in, with a measure above ``distance``.
     """
     size = float(cell)
     px, py = F.col(x), F.col(y)
@@ -154,9 +155,8 @@ def match_points(
         & (px <= F.col("max_x"))
         & (py >= F.col("min_y"))
         & (py <= F.col("max_y"))
-        & test
     )
-    joined = keyed.join(ix, cond, how)
+    joined = keyed.join(ix, cond if measure else cond & test, how)
     if measure:
         joined = joined.withColumn(measure, polygon_distance(F.col("edges"), px, py))
     return joined.drop("_cx", "_cy", "_icx", "_icy", "min_x", "max_x", "min_y", "max_y", "edges")
@@ -217,22 +217,37 @@ def spatial_join_within(
     return match_points(projected, index, cell, x="easting", y="northing", distance=meters, how="inner")
 
 
+def polygon_spacing(layer: DataFrame) -> float | None:
+    """The usual distance between neighbouring polygons, from the middle half of their places in each direction."""
+    corner = F.element_at(polygon_edges(F.col("rings")), 1)
+    quartiles = [F.percentile_approx(corner[c], [0.25, 0.75]).alias(c) for c in ("x1", "y1")]
+    found = layer.agg(F.count("*").alias("n"), *quartiles).first()
+    if not found["n"]:
+        return None
+    width, height = (found[c][1] - found[c][0] for c in ("x1", "y1"))
+    spacing = (4 * width * height / found["n"]) ** 0.5
+    return spacing if 0 < spacing < float("inf") else None
+
+
 def nearest_polygon(
     points: DataFrame,
     layer: DataFrame,
     key: str = "group_id",
-    ring: float = 4 * BUFFER_METERS,
+    ring: float | None = None,
     tie: float = NEAREST_TIE_METERS,
 ) -> DataFrame:
     """The nearest polygon of each point, however far: ``key, objectid, distance``.
 
     ``points`` has one row per ``key`` with ``easting`` and ``northing`` in the layer's metres.  The search widens
-    ring by ring: each pass looks four times as far, for the points still without a polygon, on a grid
-    that grows with it.  Polygons at most ``tie`` farther than the nearest count as equally near; the first in layer order
+    ring by ring: each pass looks twice as far, from the fifth on eight times, for the points still without a polygon,
+    on a grid that grows with it.  The first ``ring`` is half the spacing of the polygons unless given, so a point meets
+    few of them however dense the layer is.  Polygons at most ``tie`` farther than the nearest count as equally near; the first in layer order
     is taken.  Points without usable coordinates have no row.
     """
-    waiting = cut_lineage(points.where("abs(easting) < 1e9 and abs(northing) < 1e9").select(key, "easting", "northing"))
+    usable = points.where("abs(easting) < 1e9 and abs(northing) < 1e9").select(key, "easting", "northing")
+    waiting = cut_lineage(spread(usable, key))
     shapes = cut_lineage(layer.where(F.size(polygon_edges(F.col("rings"))) > 0).select("objectid", "feature_order", "rings"))
+    ring = ring or (polygon_spacing(shapes) or 8 * BUFFER_METERS) / 2
     found = []
     while not found or not (waiting.isEmpty() or shapes.isEmpty()):
         index = polygon_index(shapes, 2 * ring, pad=ring)
@@ -242,6 +257,6 @@ def nearest_polygon(
         equal = F.filter("near", lambda p: p["distance"] <= F.col("distance") + tie)
         settled = ranked.where(F.col("distance") + tie <= ring)
         found.append(cut_lineage(settled.select(key, F.array_min(equal)["objectid"].alias("objectid"), "distance")))
-        waiting = cut_lineage(waiting.join(found[-1], key, "left_anti"))
-        ring *= 4
+        waiting = cut_lineage(spread(waiting.join(found[-1], key, "left_anti"), key))
+        ring *= 2 if len(found) < 4 else 8
     return reduce(DataFrame.unionByName, found)

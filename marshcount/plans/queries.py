@@ -32,7 +32,7 @@ from marshcount.operators.trends import list_length_trend as _list_length_trend
 from marshcount.operators.yearly_index import yearly_index
 from marshcount.plans import jobs as J
 from marshcount.plans.refresh import ReportStore, report_changes
-from marshcount.plans.workspace import scratch_path, stage_table
+from marshcount.plans.workspace import scratch_path, spread, stage_table
 from marshcount.sources.export import normalized_export as _normalized_export
 from marshcount.sources.layers import layer_crs, layer_geometry, split_layer
 from marshcount.sources.sinks import snapshot_observations
@@ -286,7 +286,7 @@ def site_observations_within_distance(
 def nearest_wetland(spark: SparkSession, root: str) -> DataFrame:
     """The nearest wetland of each checklist outside all buffers, and its distance."""
     wetlands, buffers = _layers(spark, root)
-    points = stage_table(_points(spark, root).where("group_id is not null"), "checklist_points")
+    points = spread(stage_table(_points(spark, root).where("group_id is not null"), "checklist_points"), "group_id")
     sites = _buffer_first_match(points, reproject_layer(layer_geometry(buffers)), CFG.cell_degrees)
     outside = points.join(sites.where("wetland_buffer_id is not null"), "group_id", "left_anti")
     crs = layer_crs(wetlands)

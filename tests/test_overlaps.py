@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from marshcount.functions.overlap import shared_area
 from marshcount.operators.overlaps import overlapping_features
-from marshcount.operators.spatial import nearest_polygon
+from marshcount.operators.spatial import nearest_polygon, polygon_spacing
 from tests.builders import TM, layer, rectangle
 
 
@@ -71,3 +71,13 @@ def test_nearest_polygon_however_far(spark):
         "inside": (1, 0), "edge": (1, 0), "tie": (2, 10), "nearly a tie": (2, 9.9996), "left": (1, 9), "far": (4, 1e5), "hole": (5, 20),
     }
     assert nearest_polygon(rows, layer(spark, [(3, 2, None)], TM)).isEmpty()
+
+
+def test_the_first_search_ring_follows_the_density_of_the_layer(spark):
+    def grid(step):
+        places = [(step * (i % 10), step * (i // 10)) for i in range(100)]
+        return layer(spark, [(i, i, rectangle(x, y, x + 1, y + 1)) for i, (x, y) in enumerate(places)], TM)
+
+    assert 0.7 * 40 < polygon_spacing(grid(40)) < 1.3 * 40
+    assert 0.7 * 4 < polygon_spacing(grid(4)) < 1.3 * 4
+    assert polygon_spacing(grid(4).limit(1)) is None and polygon_spacing(grid(4).limit(0)) is None
