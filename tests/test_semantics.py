@@ -275,3 +275,12 @@ def test_frequency_and_mean_count_of_every_name(spark):
     # first counts 4 and 7: the mean 5.5 rounds to the even 6
     mean = M.site_name_abundance(M.first_numeric_record(obs)).collect()
     assert [(r.common_name, r["count"]) for r in mean] == [("Crow", 6.0)]
+
+
+def test_rows_are_not_shuffled_again_to_save_the_snapshot(spark, scratch):
+    from marshcount.sources.sinks import snapshot_observations
+
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "cast(2020 + id % 2 as int) as year")
+    saved = snapshot_observations(rows, os.path.join(scratch, "snapshot"))
+    tasks = saved.groupBy(F.input_file_name().alias("file"), "year").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+    assert sorted((r.year, r.lo // 100, r.hi // 100) for r in tasks) == [(y, i, i) for y in (2020, 2021) for i in range(4)]
