@@ -39,6 +39,9 @@ PROJECTED_COLUMNS: tuple[str, ...] = (
 # Columns of the clean observation table, in table order.
 CLEAN_COLUMNS: tuple[str, ...] = PROJECTED_COLUMNS + ("month", "day", "cyear", "year", "no_sp")
 
+# Columns whose values differ between the records of one checklist.
+RECORD_COLUMNS: tuple[str, ...] = ("src_order", "category", "observation_count", "common_name", "scientific_name")
+
 
 def distinct_count(c: Column) -> Column:
     """Exact distinct count in which NULL is one more value."""
@@ -83,9 +86,20 @@ def list_lengths(obs: DataFrame) -> DataFrame:
     return obs.groupBy("group_id").agg(distinct_count(F.col("common_name")).alias("no_sp"))
 
 
+def join_checklists(obs: DataFrame, checklists: DataFrame) -> DataFrame:
+    """Adds the columns of ``checklists``, one row per ``group_id``, to every row of its checklist.
+
+    The few checklists of a task are hashed, so its observations need no sort.  Columns that vary
+    within a checklist go last: what neighbouring rows share then compresses well in the shuffle.
+    """
+    varying = [c for c in RECORD_COLUMNS if c in obs.columns]
+    rows = obs.select(*[c for c in obs.columns if c not in varying], *varying)
+    return join_on_group(rows, checklists.hint("shuffle_hash"), "left")
+
+
 def with_list_length(obs: DataFrame) -> DataFrame:
     """Adds ``no_sp`` to every row of its checklist."""
-    return join_on_group(obs, list_lengths(obs), "left")
+    return join_checklists(obs, list_lengths(obs))
 
 
 def clean_rows(

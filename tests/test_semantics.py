@@ -284,3 +284,29 @@ def test_rows_are_not_shuffled_again_to_save_the_snapshot(spark, scratch):
     saved = snapshot_observations(rows, os.path.join(scratch, "snapshot"))
     tasks = saved.groupBy(F.input_file_name().alias("file"), "year").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
     assert sorted((r.year, r.lo // 100, r.hi // 100) for r in tasks) == [(y, i, i) for y in (2020, 2021) for i in range(4)]
+
+
+def test_list_length_joins_observations_without_sorting_them(spark):
+    rows = [{"sampling_event_identifier": s, "common_name": n} for s, n in (("S1", "Gadwall"), ("S2", "Gadwall"), ("S1", "Garganey"))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        clean = _clean(spark, rows)
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan
+        assert sorted((r.group_id, r.no_sp) for r in clean.collect()) == [("S1", 2), ("S1", 2), ("S2", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_partitions_are_written_side_by_side_and_the_session_keeps_its_setting(spark, scratch, monkeypatch):
+    from marshcount.plans import workspace
+
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(6).selectExpr("id", "cast(id % 3 as int) as year")
+    parquet = type(rows.write).parquet
+    monkeypatch.setattr(type(rows.write), "parquet", lambda self, path: (seen.append(spark.conf.get(key)), parquet(self, path)))
+    before = spark.conf.get(key)
+    saved = workspace.write_table(rows, os.path.join(scratch, "by_year"), partition_by="year")
+    assert seen == [str(workspace.OPEN_FILES)] and spark.conf.get(key) == before
+    assert sorted(map(tuple, saved.collect())) == [(i, i % 3) for i in range(6)]
