@@ -33,6 +33,7 @@ from marshcount.config import (
 )
 from marshcount.operators.effort import complete_recent, keep_recent
 from marshcount.operators.observations import distinct_count
+from marshcount.operators.tagging import COPIES
 
 
 def keep_countable_taxa(
@@ -111,10 +112,11 @@ def checklist_totals(
     """``total``: summed numeric counts per site, guild and checklist, and by the columns ``also_by``.
 
     Every observer copy of a shared checklist and every wetland repeat adds
-    in.  NULL when any summed count is not a number.
+    in; rows that keep their wetlands as a list count once per wetland.  NULL
+    when any summed count is not a number.
     """
     rows = keep_numeric_counts(keep_countable_taxa(complete_recent(tagged, after_year), categories, extra_names))
-    v = F.col("count_value")
+    v = F.col("count_value") * F.col(COPIES) if COPIES in tagged.columns else F.col("count_value")
     return (
         with_guilds(rows, guilds)
         .groupBy("wetland_buffer_id", "metric", "group_id", *also_by)

@@ -1,9 +1,8 @@
 """Assigning checklists to wetlands and to buffer sites.
 
-Matching happens once per checklist, on its location, never per
-observation.  Both layers share one grid index and one join; a single
-aggregation per checklist then yields every wetland holding the point and
-the buffer site it is assigned to (the first in layer order among buffers
+Matching happens once per location, never per observation.  Both layers
+share one grid index and one join; a single aggregation per location then
+yields every wetland holding the point and the buffer site it is assigned to (the first in layer order among buffers
 holding it, even when the point lies in another buffer's own wetland).
 """
 
@@ -15,6 +14,10 @@ from pyspark.sql import functions as F
 from marshcount.config import CELL_DEGREES
 from marshcount.operators.observations import CLEAN_COLUMNS, join_on_group
 from marshcount.operators.spatial import match_points, polygon_index, spatial_join_all, spatial_join_first
+from marshcount.plans.workspace import cut_lineage, spread
+
+# How many rows an observation stands for while its wetlands are kept as a list.
+COPIES = "wetland_copies"
 
 _WETLAND = "wetland"
 _BUFFER = "buffer"
@@ -24,11 +27,10 @@ def _layer_index(layer: DataFrame, name: str, cell: float) -> DataFrame:
     return polygon_index(layer, cell).withColumn("layer", F.lit(name))
 
 
-def _per_checklist(matched: DataFrame, carried: list[str], wetland_match: str) -> DataFrame:
+def _per_location(matched: DataFrame, wetland_match: str) -> DataFrame:
     is_w = F.col("layer") == _WETLAND
     is_b = F.col("layer") == _BUFFER
-    per_checklist = matched.groupBy("group_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
+    per_location = matched.groupBy("longitude", "latitude").agg(
         F.array_sort(
             F.collect_list(F.when(is_w, F.struct(F.col("feature_order"), F.col("objectid"))))
         ).alias("_wetlands"),
@@ -41,7 +43,7 @@ def _per_checklist(matched: DataFrame, carried: list[str], wetland_match: str) -
         ids = F.slice(ids, 1, 1)
     elif wetland_match != "all":
         raise ValueError(f"wetland_match must be 'all' or 'first', not {wetland_match!r}")
-    return per_checklist.select("group_id", *carried, ids.alias("wetland_ids"), "wetland_buffer_id")
+    return per_location.select("longitude", "latitude", ids.alias("wetland_ids"), "wetland_buffer_id")
 
 
 def explode_wetlands(df: DataFrame) -> DataFrame:
@@ -49,6 +51,11 @@ def explode_wetlands(df: DataFrame) -> DataFrame:
     return df.withColumn("wetland_id", F.explode_outer("wetland_ids")).drop("wetland_ids")
 
 
+def with_wetland_copies(df: DataFrame) -> DataFrame:
+    """Adds how many rows :func:`explode_wetlands` makes of each row, for measures that count them all."""
+    return df.withColumn(COPIES, F.greatest(F.size("wetland_ids"), F.lit(1)))
+
+
 def _match_layers(points: DataFrame, wetlands: DataFrame, buffers: DataFrame, cell: float) -> DataFrame:
     index = _layer_index(wetlands, _WETLAND, cell).unionByName(_layer_index(buffers, _BUFFER, cell))
     return match_points(points, index, cell)
@@ -67,9 +74,15 @@ def checklist_tag_lists(
     (only the first with ``wetland_match="first"``); it is empty outside
     every wetland.  Keeping the list in one row lets a single join attach
     tags and list length to every observation without repeating rows.
+    Many checklists share a location, so each location is matched once.
     """
     carried = [c for c in points.columns if c not in ("group_id", "longitude", "latitude")]
-    return _per_checklist(_match_layers(points, wetlands, buffers, cell), carried, wetland_match)
+    points = cut_lineage(points)
+    locations = spread(points.select("longitude", "latitude").distinct(), "longitude", "latitude")
+    tags = _per_location(_match_layers(locations, wetlands, buffers, cell), wetland_match)
+    tags = tags.withColumnsRenamed({"longitude": "_lon", "latitude": "_lat"})
+    same_place = points["longitude"].eqNullSafe(tags["_lon"]) & points["latitude"].eqNullSafe(tags["_lat"])
+    return points.join(tags, same_place, "left").select("group_id", *carried, "wetland_ids", "wetland_buffer_id")
 
 
 def checklist_tags(

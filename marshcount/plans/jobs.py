@@ -26,15 +26,18 @@ from marshcount.operators.observations import (
     checklist_locations,
     checklist_summary,
     clean_rows,
+    join_checklists,
     join_on_group,
     with_list_length,
 )
 from marshcount.operators.tagging import (
+    COPIES,
     checklist_tag_lists,
     checklist_tags,
     explode_wetlands,
     keep_in_sites,
     site_observations,
+    with_wetland_copies,
 )
 from marshcount.plans.workspace import cut_lineage, stage_table, write_table
 from marshcount.sources.export import normalized_export, scan_observations
@@ -45,6 +48,11 @@ from marshcount.sources.taxonomy import broadcast_if_small, scan_taxonomy, with_
 
 DEFAULT = ReportConfig()
 
+# What the report reads of an observation.
+REPORT_ROW_COLUMNS: tuple[str, ...] = (
+    "src_order", "category", "common_name", "observation_count", "all_species_reported", "group_id", "year",
+)
+
 
 def clean_rows_from_export(raw: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Raw export to accepted rows with key and calendar columns (no list length)."""
@@ -105,6 +113,21 @@ def tag_sites_from_export(raw: DataFrame, wetlands: DataFrame, buffers: DataFram
     return site_observations(rows, tags)
 
 
+def report_rows_from_export(
+    raw: DataFrame, wetlands: DataFrame, buffers: DataFrame, cfg: ReportConfig = DEFAULT
+) -> DataFrame:
+    """What :func:`site_report` reads of the site observations: a row each, with its number of wetland repeats.
+
+    Where wetlands overlap, the repeated rows would grow with the square of the survey.
+    """
+    rows = clean_rows_from_export(raw, cfg)
+    w = reproject_layer(layer_geometry(wetlands))
+    b = reproject_layer(layer_geometry(buffers))
+    lists = checklist_tag_lists(checklist_locations(rows), w, b, cfg.cell_degrees, cfg.wetland_match)
+    in_sites = with_wetland_copies(keep_in_sites(lists)).drop("wetland_ids")
+    return join_on_group(E.keep_recent(rows, cfg.recent_after_year).select(*REPORT_ROW_COLUMNS), in_sites)
+
+
 @dataclass(frozen=True)
 class SiteMeasures:
     """The per-site tables the report is made of."""
@@ -191,6 +214,7 @@ def write_report(report: DataFrame, path: str, cfg: ReportConfig = DEFAULT) -> D
 class ExportRun:
     """Outputs of :func:`export_to_report`, each read back from its written copy.
 
+    The written site observations list their wetlands; ``site_observations`` has a row per wetland.
     ``numbered_report`` is the report with ``file_row``, each row's place in the CSV.
     """
 
@@ -224,22 +248,25 @@ def export_to_report(
     buffer site of every checklist come from one aggregation and one
     spatial join, and a single join attaches them to each row.  The snapshot
     keeps ``wetland_ids`` and ``wetland_buffer_id`` beside the clean columns,
-    so the site observations are a filter and an explode of it.
+    so the site observations are a filter of it.  They are written with their
+    list of wetlands and repeated per wetland only when read: where wetlands
+    overlap, the repeats outgrow the export.
     """
     rows = clean_rows_from_export(raw, cfg)
     w = reproject_layer(layer_geometry(wetlands))
     b = reproject_layer(layer_geometry(buffers))
     lists = checklist_tag_lists(checklist_summary(rows), w, b, cfg.cell_degrees, cfg.wetland_match)
-    tagged_rows = join_on_group(rows, lists, "left").select(*CLEAN_COLUMNS, "wetland_ids", "wetland_buffer_id")
+    tagged_rows = join_checklists(rows, lists).select(*CLEAN_COLUMNS, "wetland_ids", "wetland_buffer_id")
     snapshot = snapshot_observations(tagged_rows, f"{out_dir}/clean_observations")
     clean = snapshot.select(*CLEAN_COLUMNS)
-    in_sites = explode_wetlands(keep_in_sites(snapshot)).select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")
-    tagged = write_table(in_sites, f"{out_dir}/site_observations")
-    presented = R.in_report_order(site_report(tagged, taxa, buffers, cfg), buffers, report_metric_order(cfg))
+    tagged = write_table(with_wetland_copies(keep_in_sites(snapshot)), f"{out_dir}/site_observations")
+    per_wetland = explode_wetlands(tagged).select(*CLEAN_COLUMNS, "wetland_id", "wetland_buffer_id")
+    report_rows = tagged.select(*REPORT_ROW_COLUMNS, COPIES, "wetland_buffer_id")
+    presented = R.in_report_order(site_report(report_rows, taxa, buffers, cfg), buffers, report_metric_order(cfg))
     report = write_table(presented, f"{out_dir}/report_table")
     csv_path = f"{out_dir}/report_csv"
     write_report_csv(report, csv_path, order=["file_row"], omit=("file_row",))
-    return ExportRun(clean=clean, site_observations=tagged, numbered_report=report, report_csv=csv_path)
+    return ExportRun(clean=clean, site_observations=per_wetland, numbered_report=report, report_csv=csv_path)
 
 
 def _blank_text_as_null(layer: DataFrame) -> DataFrame:

@@ -488,7 +488,8 @@ def report_site_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(spark, root, cfg: ReportConfig = CFG):
-    site_obs = _staged_site_obs(spark, root, cfg)
+    rows = J.report_rows_from_export(_read(spark, root, "sightings"), *_layers(spark, root), cfg)
+    site_obs = stage_table(rows, "report_rows")
     report = J.site_report(site_obs, _read(spark, root, "bird_taxa"), _read(spark, root, "wetland_buffers"), cfg)
     return stage_table(report, "site_report")
 

@@ -19,18 +19,15 @@ from marshcount.config import ReportConfig
 from marshcount.functions.projection import reproject_layer
 from marshcount.operators.effort import keep_recent
 from marshcount.operators.observations import checklist_locations, join_on_group
-from marshcount.operators.tagging import checklist_tag_lists, explode_wetlands, keep_in_sites
+from marshcount.operators.tagging import checklist_tag_lists, keep_in_sites, with_wetland_copies
 from marshcount.plans import jobs as J
+from marshcount.plans.jobs import REPORT_ROW_COLUMNS
 from marshcount.plans.workspace import cut_lineage, stage_table, write_table
 from marshcount.sources.layers import layer_geometry
 from marshcount.sources.taxonomy import broadcast_if_small
 
 REPORT_KEYS: tuple[str, ...] = ("wetland_buffer_id", "metric")
 REPORT_VALUES: tuple[str, ...] = ("richness", "count", "n")
-# What the report reads of an observation.
-REPORT_ROW_COLUMNS: tuple[str, ...] = (
-    "src_order", "category", "common_name", "observation_count", "all_species_reported", "group_id", "year",
-)
 
 
 @dataclass(frozen=True)
@@ -58,11 +55,11 @@ class ReportStore:
         return checklist_tag_lists(checklist_locations(rows), wetlands, buffers, self.cfg.cell_degrees, self.cfg.wetland_match)
 
     def _report(self, rows: DataFrame, tags: DataFrame) -> DataFrame:
-        """The report of tagged rows; they are joined with only what it reads, and repeated per wetland when read."""
+        """The report of tagged rows; they are joined with only what it reads, and count once per wetland."""
         read = keep_recent(rows, self.cfg.recent_after_year).select(*REPORT_ROW_COLUMNS)
         in_sites = keep_in_sites(tags).select("group_id", "wetland_ids", "wetland_buffer_id")
         site_obs = stage_table(join_on_group(read, in_sites), "refreshed_site_observations")
-        return J.site_report(explode_wetlands(site_obs), self.taxonomy, self.buffers, self.cfg)
+        return J.site_report(with_wetland_copies(site_obs), self.taxonomy, self.buffers, self.cfg)
 
     def start(self, raw: DataFrame) -> DataFrame:
         """Saves the report of a first export."""

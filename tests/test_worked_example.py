@@ -149,6 +149,32 @@ def test_export_job_reruns_without_duplicates(inputs, spark, scratch):
     assert n_first[2] == 10
 
 
+def test_written_site_observations_are_not_repeated_per_wetland(inputs, spark, scratch):
+    """The observation on the edge of two wetlands is written once, read per wetland and counted for both."""
+    raw, _, _, taxa, buffers = inputs
+    wetlands = layer(spark, [(2, 0, rectangle(2, 0, 4, 2)), (1, 1, rectangle(0, 0, 2, 2)), (3, 2, rectangle(10, 0, 12, 2))])
+    run = J.export_to_report(raw, wetlands, buffers, taxa, scratch, CFG)
+    written = [r.src_order for r in spark.read.parquet(f"{scratch}/site_observations").collect()]
+    assert written.count(11) == 1 and len(written) == len(set(written))
+    assert sorted(r.wetland_id for r in run.site_observations.where("src_order = 11").collect()) == [1, 2]
+    assert [r["count"] for r in run.report.where("wetland_buffer_id = 2 and metric = 'total'").collect()] == [10.0]
+
+
+def test_checklists_of_one_place_are_matched_once(spark, monkeypatch):
+    from marshcount.operators import tagging
+
+    matched, match = [], tagging.match_points
+    monkeypatch.setattr(tagging, "match_points", lambda points, *rest: (matched.append(points.count()), match(points, *rest))[1])
+    places = [("a", 1.0, 1.0), ("b", 1.0, 1.0), (None, 1.0, 1.0), ("c", 9.0, 9.0), ("d", None, 1.0), ("e", None, 1.0)]
+    points = spark.createDataFrame(places, "group_id string, longitude double, latitude double")
+    wetlands = layer(spark, [(7, 0, rectangle(0, 0, 2, 2)), (8, 1, rectangle(1, 1, 3, 3))])
+    lists = tagging.checklist_tag_lists(points, wetlands, layer(spark, [(5, 0, rectangle(0, 0, 4, 4))])).collect()
+    inside, outside = ([7, 8], 5), ([], None)
+    got = {r.group_id: (r.wetland_ids, r.wetland_buffer_id) for r in lists}
+    assert got == {"a": inside, "b": inside, None: inside, "c": outside, "d": outside, "e": outside} and len(lists) == 6
+    assert matched == [3]
+
+
 def test_missing_export_column_fails_early(spark):
     raw = export_rows(spark, [{}]).drop("exotic_code")
     with pytest.raises(ValueError, match="exotic_code"):
