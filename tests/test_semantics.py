@@ -20,6 +20,8 @@ from marshcount.operators import metrics as M
 from marshcount.operators import observations as O
 from marshcount.operators.ordering import with_position
 from marshcount.plans import jobs as J
+from marshcount.functions.calendar import parse_date
+from marshcount.plans.workspace import session_setting
 from marshcount.sources.export import EXPORT_COLUMNS, normalized_export, scan_observations
 from marshcount.sources.sinks import report_order
 from tests.builders import DEFAULTS, export_rows, layer, rectangle
@@ -48,6 +50,28 @@ def test_tab_separated_export_is_read_by_header_name(spark, scratch):
     assert all(r.latitude == 1.0 and r.reviewed == 0 for r in got)
 
 
+def test_file_order_is_one_number_over_files_and_blocks(spark, scratch):
+    """Comments made up for the test, numbered in file order; the short file comes in the middle."""
+    folder = os.path.join(scratch, "export parts")
+    os.makedirs(folder)
+    for part, rows in enumerate((3000, 5, 2000)):
+        with open(os.path.join(folder, f"part-{part}.txt"), "w") as fh:
+            fh.write("TRIP COMMENTS\tSTATE\n" + "".join(f"{part * 10000 + i}\t\n" for i in range(rows)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096), session_setting(spark, "spark.sql.files.openCostInBytes", 16):
+        df = scan_observations(spark, folder)
+        got = df.collect()
+    assert dict(df.dtypes)["src_order"] == "bigint"
+    assert len({r.src_order for r in got}) == len(got) == 5005
+    texts = [int(r["TRIP COMMENTS"]) for r in sorted(got, key=lambda r: r.src_order)]
+    assert texts == sorted(texts)
+
+
+def test_only_full_dates_are_dates(spark):
+    texts = ["2020-02-29", "2020-1-01", "2020-01-1 ", " 020-01-01", "2020-01-1T", "2020-01", "12020-01-01", "2020/01/01", None]
+    got = spark.createDataFrame([(t,) for t in texts], "d string").select(parse_date(F.col("d")).cast("string")).collect()
+    assert [r[0] for r in got] == ["2020-02-29", *[None] * 8]
+
+
 def test_escapee_rule_keeps_rows_without_code(spark):
     rows = [{"exotic_code": code, "common_name": f"n{i}"} for i, code in enumerate(["", "X", "N", "NA", " ", "P"])]
     kept = O.drop_escapees(normalized_export(export_rows(spark, rows)))
